@@ -349,3 +349,47 @@ def declare_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declare the eight warehouse tables in the catalog; returns their column declarations."""
     t = Tables(spark, tables_dir)
     return t.warehouse("declare").declare()
+
+
+# ---------------------------------------------------------------- streams and databases
+
+def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed lines into a new warehouse; returns the staging rows the stream loaded."""
+    from seismart.streaming.ingest_stream import run_ingest_stream
+
+    t = Tables(spark, tables_dir)
+    wh = t.warehouse("stream")
+    run_ingest_stream(spark, t.root, t.requests, wh, f"{wh.root}/_stream_checkpoint", t.places,
+                      file_glob="feed_lines.parquet")
+    return wh.read("raw_earthquakes")
+
+
+def streaming_daily_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed lines through every layer of a new warehouse; returns the published marts."""
+    from seismart.streaming.ingest_stream import run_ingest_stream
+
+    t = Tables(spark, tables_dir)
+    wh = t.warehouse("stream-marts")
+    run_ingest_stream(spark, t.root, t.requests, wh, f"{wh.root}/_stream_checkpoint", t.places,
+                      file_glob="feed_lines.parquet")
+    return core.read_marts(wh)
+
+
+def jdbc_staging_roundtrip(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Append staging to a database table and read it back day by day.
+
+    Without ``url`` the database is an in-memory Derby database inside this
+    Spark process, which only a single-process (local) session can reach.
+    """
+    import uuid
+
+    from seismart.sources import jdbc
+
+    t = Tables(spark, tables_dir)
+    if url is None:
+        url = f"jdbc:derby:memory:seismart_{uuid.uuid4().hex[:8]};create=true"
+    table = "raw_earthquakes"
+    staged = t.staged
+    jdbc.append_staging(staged, url, table)
+    days = [r[0] for r in staged.select(F.col("time").cast("date")).distinct().collect()]
+    return jdbc.read_staging(spark, url, table, days)

@@ -33,12 +33,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide scratch folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide scratch folder.
+
+    ``spark.checkpoint.dir`` when the session names one; otherwise a folder
+    under the catalog's warehouse (``spark.sql.warehouse.dir``), which every
+    executor of a cluster reaches as well.
+    """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
+        shared = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/seismart-scratch"
     return shared.rstrip("/")
 
 
