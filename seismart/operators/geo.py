@@ -11,9 +11,10 @@ with both tables. Instead each round is a grid equi-join:
    one equi-join key away.
 2. Each event takes the minimum of ``struct(dist2, place_id)`` over the places
    of its block.
-3. A place outside the block is at least ``c`` away, so a match nearer than
-   ``c`` (with a small margin for rounding) is final. Events without such a
-   match go to the next round with cells four times wider. Once a cell is
+3. A place outside the block is at least as far away as the block's nearest
+   edge (between ``c`` and ``2c`` from the event), so a match nearer than
+   that edge (with a small margin for rounding) is final. Events without
+   such a match go to the next round with cells twice as wide. Once a cell is
    wider than the map's diagonal, every place is in every block, so the loop
    always ends with exact answers.
 
@@ -37,7 +38,7 @@ MAX_BROADCAST_PLACE_CELLS = 2_000_000
 # A cell wider than this holds the whole map in any 3x3 block (the diagonal
 # of a 360 x 180 degree plane is about 402.5 degrees).
 FULL_MAP_CELL = 405.0
-GROWTH = 4.0
+GROWTH = 2.0
 MARGIN = 0.999
 
 
@@ -81,6 +82,19 @@ def _cell(value: Column, size: float) -> Column:
     return F.floor(value / F.lit(size)).cast("long")
 
 
+def _edge_limit(size: float) -> Column:
+    """Squared distance from a point to the nearest edge of its 3x3 block, less a rounding margin."""
+    lat, lon = F.col("_lat"), F.col("_lon")
+    cy, cx = _cell(lat, size), _cell(lon, size)
+    edge = F.least(
+        lat - (cy - 1) * F.lit(size),
+        (cy + 2) * F.lit(size) - lat,
+        lon - (cx - 1) * F.lit(size),
+        (cx + 2) * F.lit(size) - lon,
+    ) * F.lit(MARGIN)
+    return edge * edge
+
+
 def _place_cells(candidates: DataFrame, size: float) -> DataFrame:
     offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
     return (
@@ -107,7 +121,7 @@ def nearest_place(
     id_col: str = "id",
     lat_col: str = "latitude",
     lon_col: str = "longitude",
-    start_scale: float = 0.5,
+    start_scale: float = 1.0,
 ) -> DataFrame:
     """id, place_id, dist2: the nearest usable place of every point.
 
@@ -148,8 +162,7 @@ def nearest_place(
             .groupBy("id", "_lat", "_lon")
             .agg(best.alias("_best"))
         )
-        limit = (MARGIN * size) ** 2
-        settled = F.col("_best").isNotNull() & (F.lit(last) | (F.col("_best.d2") < F.lit(limit)))
+        settled = F.col("_best").isNotNull() & (F.lit(last) | (F.col("_best.d2") < _edge_limit(size)))
         found.append(
             outcome.where(settled).select(
                 "id", F.col("_best.place_id").alias("place_id"), F.col("_best.d2").alias("dist2")
