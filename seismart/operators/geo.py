@@ -6,22 +6,27 @@ wrap at 180 degrees and no distance limit; ties go to the lowest place_id.
 Spark has no spatial join, and pairing every event with every place grows
 with both tables. Instead each round is a grid equi-join:
 
-1. Places are hashed into square cells of side ``c`` and copied into the
-   eight cells around their own, so the 3x3 block around an event's cell is
-   one equi-join key away.
-2. Each event takes the minimum of ``struct(dist2, place_id)`` over the places
-   of its block.
+1. Places are hashed into square cells and copied into the eight cells
+   around their own, so the 3x3 block around an event's cell is one
+   equi-join key (level, cell row, cell column) away.
+2. Each event takes the minimum of ``struct(dist2, place_id)`` over the
+   places of its block.
 3. A place outside the block is at least as far away as the block's nearest
-   edge (between ``c`` and ``2c`` from the event), so a match nearer than
-   that edge (with a small margin for rounding) is final. Events without
-   such a match go to the next round with cells twice as wide. Once a cell is
-   wider than the map's diagonal, every place is in every block, so the loop
+   edge, so a match nearer than that edge (less a small margin for rounding)
+   is final. Other events retry with cells twice as wide; once a cell is
+   wider than the map's diagonal every place is in every block, so the loop
    always ends with exact answers.
 
-Rounds are materialized, so each one reads its input once and the lineage
-stays short. The place side is broadcast only when its row count, checked
-before the join, is small; otherwise both sides shuffle on the cell and
-adaptive execution splits hot cells.
+The cell size is chosen per event from the local density of places: a coarse
+grid (about one place per cell) counts the places around each event, and the
+event starts with cells small enough that its block holds about 25 places.
+Events in a dense cluster of places thus meet a handful of candidates, not
+the whole cluster, and events far from any place skip the small cells.
+
+Rounds are written out, so each reads its input once and the lineage stays
+short. Place-side tables are broadcast only when their row count, known
+before the join, is within a limit; otherwise both sides shuffle on the cell
+and adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
@@ -31,15 +36,19 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismart.session import materialize
+from seismart.session import broadcast_if_at_most, materialize
 
 # Largest number of (place, cell) rows broadcast to every task.
 MAX_BROADCAST_PLACE_CELLS = 2_000_000
 # A cell wider than this holds the whole map in any 3x3 block (the diagonal
 # of a 360 x 180 degree plane is about 402.5 degrees).
 FULL_MAP_CELL = 405.0
-GROWTH = 2.0
 MARGIN = 0.999
+# Places an event's first 3x3 block should hold, on average.
+TARGET_CANDIDATES = 25.0
+# First level (cell side = coarse side * 2**level) for events with no place nearby.
+EMPTY_START_LEVEL = 2
+MIN_LEVEL = -16
 
 
 def valid_coordinates(lat: Column, lon: Column) -> Column:
@@ -82,15 +91,15 @@ def _cell(value: Column, size: float) -> Column:
     return F.floor(value / F.lit(size)).cast("long")
 
 
-def _edge_limit(size: float) -> Column:
+def _edge_limit(size: Column) -> Column:
     """Squared distance from a point to the nearest edge of its 3x3 block, less a rounding margin."""
     lat, lon = F.col("_lat"), F.col("_lon")
-    cy, cx = _cell(lat, size), _cell(lon, size)
+    cy, cx = F.col("_cy"), F.col("_cx")
     edge = F.least(
-        lat - (cy - 1) * F.lit(size),
-        (cy + 2) * F.lit(size) - lat,
-        lon - (cx - 1) * F.lit(size),
-        (cx + 2) * F.lit(size) - lon,
+        lat - (cy - 1) * size,
+        (cy + 2) * size - lat,
+        lon - (cx - 1) * size,
+        (cx + 2) * size - lon,
     ) * F.lit(MARGIN)
     return edge * edge
 
@@ -115,25 +124,59 @@ def _place_cells(candidates: DataFrame, size: float) -> DataFrame:
     )
 
 
+def _levels_frame(spark, levels: dict[int, float]) -> DataFrame:
+    return spark.createDataFrame(sorted(levels.items()), "_lvl int, _size double")
+
+
+def _multi_level_place_cells(candidates: DataFrame, levels: dict[int, float]) -> DataFrame:
+    frames = [
+        _place_cells(candidates, size).withColumn("_lvl", F.lit(level)) for level, size in sorted(levels.items())
+    ]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def _start_levels(points: DataFrame, candidates: DataFrame, coarse: float, n_spots: int, full_level: int) -> DataFrame:
+    """Add ``_lvl``: each point's first cell level, from the number of places around it."""
+    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
+    around = (
+        candidates.select(_cell(F.col("lat"), coarse).alias("_y"), _cell(F.col("lon"), coarse).alias("_x"))
+        .withColumn("_dy", F.explode(offsets))
+        .withColumn("_dx", F.explode(offsets))
+        .groupBy((F.col("_y") + F.col("_dy")).alias("_ccy"), (F.col("_x") + F.col("_dx")).alias("_ccx"))
+        .agg(F.count("*").alias("_m"))
+    )
+    around = broadcast_if_at_most(around, 9 * n_spots, MAX_BROADCAST_PLACE_CELLS)
+    located = points.withColumn("_ccy", _cell(F.col("_lat"), coarse)).withColumn("_ccx", _cell(F.col("_lon"), coarse))
+    m = F.coalesce(F.col("_m"), F.lit(0)).cast("double")
+    # Side s with (3s)^2 * m / (3c)^2 = TARGET_CANDIDATES, rounded down to a power-of-two multiple of c.
+    wanted = F.floor(F.log2(F.sqrt(F.lit(TARGET_CANDIDATES) / m))).cast("int")
+    level = F.when(m == 0, F.lit(EMPTY_START_LEVEL)).otherwise(F.greatest(wanted, F.lit(MIN_LEVEL)))
+    return located.join(around, ["_ccy", "_ccx"], "left").select(
+        "id", "_lat", "_lon", F.least(level, F.lit(full_level)).alias("_lvl")
+    )
+
+
 def nearest_place(
     points: DataFrame,
     places: DataFrame,
     id_col: str = "id",
     lat_col: str = "latitude",
     lon_col: str = "longitude",
-    start_scale: float = 1.0,
 ) -> DataFrame:
     """id, place_id, dist2: the nearest usable place of every point.
 
     Points with NULL, NaN or off-map coordinates get NULL place_id and dist2.
-    ``start_scale`` sets the first cell side relative to the side that holds
-    one place on average.
     """
+    spark = points.sparkSession
     candidates = materialize(candidate_places(places))
     n_spots = candidates.count()
     if n_spots == 0:
         raise ValueError("the gazetteer has no place with usable coordinates")
-    size = math.sqrt(360.0 * 180.0 / n_spots) * start_scale
+    coarse = math.sqrt(360.0 * 180.0 / n_spots)
+    full_level = max(0, math.ceil(math.log2(FULL_MAP_CELL / coarse)))
 
     pts = points.select(
         F.col(id_col).alias("id"), F.col(lat_col).alias("_lat"), F.col(lon_col).alias("_lon")
@@ -142,38 +185,41 @@ def nearest_place(
     unplaceable = pts.where(~ok).select(
         "id", F.lit(None).cast("long").alias("place_id"), F.lit(None).cast("double").alias("dist2")
     )
-    remaining = pts.where(ok)
+    remaining = materialize(_start_levels(pts.where(ok), candidates, coarse, n_spots, full_level))
     found = []
-    broadcastable = n_spots * 9 <= MAX_BROADCAST_PLACE_CELLS
+    d2 = (F.col("_lat") - F.col("_plat")) * (F.col("_lat") - F.col("_plat")) + (
+        F.col("_lon") - F.col("_plon")
+    ) * (F.col("_lon") - F.col("_plon"))
+    best = F.min(F.when(F.col("place_id").isNotNull(), F.struct(d2.alias("d2"), F.col("place_id"))))
     while True:
-        last = size >= FULL_MAP_CELL
-        cells = _place_cells(candidates, size)
-        if broadcastable:
-            cells = F.broadcast(cells)
-        probe = remaining.select(
-            "id", "_lat", "_lon", _cell(F.col("_lat"), size).alias("_cy"), _cell(F.col("_lon"), size).alias("_cx")
+        active = sorted(r[0] for r in remaining.select("_lvl").distinct().collect())
+        if not active:
+            break
+        levels = {lvl: coarse * 2.0 ** lvl for lvl in active}
+        cells = broadcast_if_at_most(
+            _multi_level_place_cells(candidates, levels), 9 * n_spots * len(levels), MAX_BROADCAST_PLACE_CELLS
+        )
+        probe = remaining.join(F.broadcast(_levels_frame(spark, levels)), "_lvl").select(
+            "id", "_lat", "_lon", "_lvl", "_size",
+            F.floor(F.col("_lat") / F.col("_size")).cast("long").alias("_cy"),
+            F.floor(F.col("_lon") / F.col("_size")).cast("long").alias("_cx"),
         )
-        d2 = (F.col("_lat") - F.col("_plat")) * (F.col("_lat") - F.col("_plat")) + (
-            F.col("_lon") - F.col("_plon")
-        ) * (F.col("_lon") - F.col("_plon"))
-        best = F.min(F.when(F.col("place_id").isNotNull(), F.struct(d2.alias("d2"), F.col("place_id"))))
         outcome = materialize(
-            probe.join(cells, ["_cy", "_cx"], "left")
-            .groupBy("id", "_lat", "_lon")
+            probe.join(cells, ["_lvl", "_cy", "_cx"], "left")
+            .groupBy("id", "_lat", "_lon", "_lvl", "_size", "_cy", "_cx")
             .agg(best.alias("_best"))
         )
-        settled = F.col("_best").isNotNull() & (F.lit(last) | (F.col("_best.d2") < _edge_limit(size)))
+        settled = F.col("_best").isNotNull() & (
+            (F.col("_lvl") >= full_level) | (F.col("_best.d2") < _edge_limit(F.col("_size")))
+        )
         found.append(
             outcome.where(settled).select(
                 "id", F.col("_best.place_id").alias("place_id"), F.col("_best.d2").alias("dist2")
             )
         )
-        if last:
-            break
-        remaining = outcome.where(~settled).select("id", "_lat", "_lon")
-        if remaining.isEmpty():
-            break
-        size = min(size * GROWTH, FULL_MAP_CELL)
+        remaining = outcome.where(~settled).select(
+            "id", "_lat", "_lon", F.least(F.col("_lvl") + 1, F.lit(full_level)).alias("_lvl")
+        )
     result = unplaceable
     for part in found:
         result = result.unionByName(part)

@@ -21,7 +21,7 @@ from seismart.plans import core, jobs
 from seismart.plans.ingest import IngestPlan, ingest
 from seismart.plans.warehouse import Warehouse
 from seismart.schemas import STAGING_COLUMNS
-from seismart.session import configure, fresh_dir
+from seismart.session import configure, fresh_dir, spread
 from seismart.sources import feed, landing
 
 
@@ -42,11 +42,11 @@ class Tables:
 
     @property
     def lines(self) -> DataFrame:
-        return self.read("feed_lines")
+        return spread(self.read("feed_lines"))
 
     @property
     def staged(self) -> DataFrame:
-        return self.read("staged_quakes")
+        return spread(self.read("staged_quakes"))
 
     @property
     def places(self) -> DataFrame:

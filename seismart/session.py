@@ -51,13 +51,36 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table in the shared scratch folder and read it back.
 
     Used where a result is read more than once and must stay identical between
     reads (generated keys, iterative rounds), and so that a lost executor
-    re-reads it instead of recomputing it.
+    re-reads it instead of recomputing it. Unlike an eager checkpoint of an
+    uncached frame, the write computes ``df`` a single time, and the planner
+    sees the written size.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = fresh_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many tasks as the session has cores.
+
+    A table stored as one large file with one row group is read by a single
+    task, which leaves CPU-heavy per-row work (line parsing, distance pairs)
+    on one core. Such a scan is redistributed round-robin; a scan that already
+    has enough tasks, as any many-file table does, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def broadcast_if_at_most(df: DataFrame, rows: int, limit: int) -> DataFrame:
+    """Mark ``df`` for broadcast when its known row count ``rows`` is within ``limit``."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if rows <= limit else df

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from seismart.functions.csv_fields import null_if_token, split_line
 from seismart.functions.numbers import decimal_or_null
 from seismart.functions.timestamps import parse_iso_timestamp
+from seismart.session import broadcast_if_at_most
 from seismart.schemas import (
     FEED_COLUMNS,
     NUMERIC_COLUMNS,
@@ -27,6 +28,8 @@ from seismart.schemas import (
 )
 
 HTTP_OK = 200
+# Largest number of files whose header positions are broadcast to every task.
+MAX_BROADCAST_FILES = 500_000
 
 
 def landed_fetches(requests: DataFrame) -> DataFrame:
@@ -106,9 +109,12 @@ def parse_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     NULL, a column absent from the header is NULL, and all other text is
     verbatim. Repeated lines all stay.
     """
-    headers = fetch_headers(fetches, lines).drop("header", "missing_columns")
-    data = lines.where(F.col("line_no") >= 1).withColumn("_fields", split_line(F.col("line")))
-    bound = data.join(headers, "fetch_id")
+    n_files = fetches.count()
+    headers = broadcast_if_at_most(
+        fetch_headers(fetches, lines).drop("header", "missing_columns"), n_files, MAX_BROADCAST_FILES
+    )
+    data = lines.where(F.col("line_no") >= 1).select("fetch_id", "line_no", "line")
+    bound = data.join(headers, "fetch_id").withColumn("_fields", split_line(F.col("line")))
     return bound.select(
         "fetch_id",
         "line_no",
