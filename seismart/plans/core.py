@@ -69,7 +69,7 @@ def build_star(
     todo = core_todo_days(warehouse, days)
     if not todo:
         return []
-    rows = warehouse.staging().where(F.col("event_date").isin(todo))
+    rows = warehouse.staging(todo)
     frames = star_frames(rows, places)
     for table in CORE_TABLES:
         warehouse.write_days(frames[table], table)

@@ -13,6 +13,8 @@ as the seed plus the days loaded here.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -79,13 +81,28 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
-    def staging(self) -> DataFrame:
-        """Staging as seen by every layer: the seed table plus the days loaded here."""
+    def staging(self, days: list | None = None) -> DataFrame:
+        """Staging as seen by every layer: the seed table plus the days loaded here.
+
+        With ``days``, only those UTC days: the loaded table prunes to their
+        partitions, and the seed table gets a time range it can push into its
+        scan besides the exact day test.
+        """
         loaded = self.read("raw_earthquakes")
+        if days is not None:
+            loaded = loaded.where(F.col("event_date").isin(days))
         if self.seed_staging is None:
             return loaded
-        seed = with_event_date(self.seed_staging).select(*STAGING_TABLE_SCHEMA.fieldNames())
-        return seed.unionByName(loaded)
+        seed = self.seed_staging
+        if days is not None:
+            lo, hi = min(days), max(days) + dt.timedelta(days=1)
+            seed = seed.where(
+                (F.col("time") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("time") < F.lit(hi).cast("timestamp_ntz"))
+            )
+        seed = with_event_date(seed)
+        if days is not None:
+            seed = seed.where(F.col("event_date").isin(days))
+        return seed.select(*STAGING_TABLE_SCHEMA.fieldNames()).unionByName(loaded)
 
     def write_days(self, df: DataFrame, table: str) -> None:
         """Replace the event_date partitions present in ``df``; other days stay untouched."""
