@@ -122,7 +122,7 @@ def fact_from_dimensions(staging: DataFrame, dim_time_rows: DataFrame, dim_locat
 
     ``lineage`` maps event id to dimension key (id, event_date, k). Joins carry
     event_date, so each matches within a day's partitions. This is the
-    reference form of the fact build; ``fact_earthquakes`` is the same result
+    join-based form of the fact build; ``fact_earthquakes`` is the same result
     without joins.
     """
     base = with_event_date(staging).join(lineage, ["id", "event_date"])
