@@ -8,6 +8,8 @@ every event with every place), so they serve as an independent statement of
 the expected result on small inputs.
 """
 
+from seismart.schemas import LENGTH_LIMITS, NULL_TOKENS, REQUIRED_COLUMNS, STAGING_COLUMNS, feed_name
+
 # Nearest usable place of every staged event, by brute force.
 _NEAREST_CTE = """
 candidates AS (
@@ -264,3 +266,82 @@ BY_QUERY = {
     "load_audit": LOAD_AUDIT,
     "day_presence": DAY_PRESENCE,
 }
+
+
+def _field_sql(feed_col: str) -> str:
+    """The text of one feed column of a data line, NULL when absent or a missing-value token."""
+    pos = f"coalesce(list_position(header, '{feed_col}'), 0)"
+    raw = f"CASE WHEN {pos} > 0 THEN fields[{pos}] END"
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return f"CASE WHEN ({raw}) = '' OR ({raw}) IN ({tokens}) THEN NULL ELSE ({raw}) END"
+
+
+_PARSED_CTE = (
+    _LANDED_CTE
+    + """,
+data AS (
+    SELECT s.fetch_id, s.line_no, s.fields, h.header, h.object_key, h.feed_date
+    FROM split s JOIN headers h ON h.fetch_id = s.fetch_id
+    WHERE s.line_no >= 1
+),
+parsed AS (
+    SELECT fetch_id, line_no, object_key, feed_date,
+"""
+    + ",\n".join(f"           {_field_sql(feed_name(c))} AS {c}" for c in STAGING_COLUMNS)
+    + """
+    FROM data
+)
+"""
+)
+
+PARSE_FEED_LINES = (
+    "WITH " + _PARSED_CTE + "SELECT fetch_id, line_no, " + ", ".join(STAGING_COLUMNS) + " FROM parsed"
+)
+
+NULL_VIOLATIONS = (
+    "WITH " + _PARSED_CTE
+    + "\n UNION ALL\n".join(
+        f"SELECT fetch_id, line_no, id, '{c}' AS column_name FROM parsed WHERE {c} IS NULL"
+        for c in REQUIRED_COLUMNS
+    )
+)
+
+LENGTH_VIOLATIONS = (
+    "WITH " + _PARSED_CTE
+    + "\n UNION ALL\n".join(
+        f"SELECT fetch_id, line_no, id, '{c}' AS column_name, CAST(length({c}) AS INTEGER) AS length "
+        f"FROM parsed WHERE length({c}) > {n}"
+        for c, n in LENGTH_LIMITS.items()
+    )
+)
+
+DUPLICATE_FEED_LINES = (
+    "WITH " + _PARSED_CTE
+    + """
+SELECT object_key, id, count(*) AS copies,
+       count(DISTINCT (""" + ", ".join(f"coalesce({c}, chr(0))" for c in STAGING_COLUMNS) + """)) = 1 AS identical
+FROM parsed
+WHERE id IS NOT NULL
+GROUP BY object_key, id
+HAVING count(*) >= 2
+"""
+)
+
+BOUNDARY_EVENTS = (
+    "WITH " + _PARSED_CTE
+    + """
+SELECT id, list_sort(list(DISTINCT feed_date)) AS feed_dates
+FROM parsed
+WHERE id IS NOT NULL
+GROUP BY id
+HAVING count(DISTINCT feed_date) >= 2
+"""
+)
+
+BY_QUERY.update({
+    "parse_feed_lines": PARSE_FEED_LINES,
+    "null_violations": NULL_VIOLATIONS,
+    "length_violations": LENGTH_VIOLATIONS,
+    "duplicate_feed_lines": DUPLICATE_FEED_LINES,
+    "boundary_events": BOUNDARY_EVENTS,
+})
