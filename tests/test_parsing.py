@@ -139,3 +139,13 @@ def test_length_counts_code_points(spark):
     req, lines = _tables(spark, files)
     out = quality.length_violations(feed.parse_feed_lines(req, lines)).collect()
     assert [(r.id, r.column_name, r.length) for r in out] == [("x2", "place", 101)]
+
+
+def test_decimal_text(spark):
+    from seismart.functions.numbers import decimal_or_null
+
+    cases = {"12.0": 12.0, "-0.27": -0.27, "+3": 3.0, "1e3": 1000.0, "2.5E-2": 0.025,
+             ".5": None, "5.": None, "1,5": None, "inf": None, "0x10": None, " 1": None, "": None}
+    df = spark.createDataFrame([(k,) for k in cases], "v string")
+    got = {r[0]: r[1] for r in df.select("v", decimal_or_null(F.col("v"))).collect()}
+    assert got == cases
