@@ -64,3 +64,8 @@ def weekday_name(ts: Column) -> Column:
 def day_start(day: Column) -> Column:
     """Midnight at the start of a date, as timestamp_ntz."""
     return day.cast("timestamp_ntz")
+
+
+def day_window(day: Column) -> tuple[Column, Column]:
+    """The feed request window of a day: the day and the next day, as 'yyyy-MM-dd' text."""
+    return F.date_format(day, "yyyy-MM-dd"), F.date_format(F.date_add(day, 1), "yyyy-MM-dd")

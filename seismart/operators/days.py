@@ -38,6 +38,11 @@ def held_days(table: DataFrame, day_col: str = "event_date") -> DataFrame:
     return table.select(F.col(day_col).alias("day")).distinct()
 
 
+def day_exists(table: DataFrame, day, day_col: str = "event_date") -> bool:
+    """Whether a table has any row on ``day``; stops at the first row found."""
+    return not table.where(F.col(day_col) == F.lit(day).cast("date")).isEmpty()
+
+
 def requested_days(requests: DataFrame) -> DataFrame:
     """day: the distinct requested feed days."""
     return requests.select(F.col("feed_date").alias("day")).distinct()
