@@ -345,3 +345,122 @@ BY_QUERY.update({
     "duplicate_feed_lines": DUPLICATE_FEED_LINES,
     "boundary_events": BOUNDARY_EVENTS,
 })
+
+
+# Successful fetches of every object (not only the landed one), split the same way.
+_ALL_FETCHES_CTE = r"""
+ok AS (
+    SELECT object_key, feed_date, fetch_id, requested_at FROM feed_requests WHERE http_status = 200
+),
+firsts AS (
+    SELECT object_key, arg_min(fetch_id, (requested_at, fetch_id)) AS first_fetch FROM ok GROUP BY object_key
+),
+ok_split AS (
+    SELECT o.object_key, o.feed_date, o.fetch_id, o.requested_at, l.line_no,
+           list_transform(
+               regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+               lambda f: CASE WHEN starts_with(f, '"') THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END
+           ) AS fields
+    FROM feed_lines l JOIN ok o ON o.fetch_id = l.fetch_id
+),
+ok_ids AS (
+    SELECT d.object_key, d.feed_date, d.fetch_id, d.requested_at,
+           """ + _field_sql("id").replace("header", "h.fields").replace("fields[", "d.fields[") + r""" AS id
+    FROM ok_split d JOIN ok_split h ON h.fetch_id = d.fetch_id AND h.line_no = 0
+    WHERE d.line_no >= 1
+)
+"""
+
+LATE_ARRIVALS = (
+    "WITH " + _ALL_FETCHES_CTE
+    + """
+SELECT i.object_key, i.feed_date, i.id,
+       arg_min(i.fetch_id, (i.requested_at, i.fetch_id)) AS first_fetch_id,
+       min(i.requested_at) AS first_seen_at
+FROM ok_ids i JOIN firsts f ON f.object_key = i.object_key
+WHERE i.id IS NOT NULL
+GROUP BY i.object_key, i.feed_date, i.id, f.first_fetch
+HAVING NOT bool_or(i.fetch_id = f.first_fetch)
+"""
+)
+
+
+def _utc_sql(col: str) -> str:
+    """UTC timestamp of valid ISO text in ``col``, else NULL."""
+    pattern = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?$"
+    wall = (
+        f"try_cast(regexp_extract({col}, '{pattern}', 1) || ' ' || regexp_extract({col}, '{pattern}', 2) "
+        f"|| '.' || rpad(substr(regexp_extract({col}, '{pattern}', 4), 1, 6), 6, '0') AS TIMESTAMP)"
+    )
+    zone = f"regexp_extract({col}, '{pattern}', 5)"
+    hours = f"try_cast(substr({zone}, 2, 2) AS INTEGER)"
+    minutes = f"try_cast(substr({zone}, 5, 2) AS INTEGER)"
+    offset = (
+        f"CASE WHEN length({zone}) <= 1 THEN 0 "
+        f"WHEN {hours} <= 18 AND {minutes} <= 59 THEN "
+        f"(CASE WHEN starts_with({zone}, '-') THEN -1 ELSE 1 END) * ({hours} * 3600 + {minutes} * 60) END"
+    )
+    return (
+        f"CASE WHEN regexp_matches({col}, '{pattern}') THEN "
+        f"{wall} - to_seconds(CAST({offset} AS BIGINT)) END"
+    )
+
+
+TIMESTAMP_PARSE_FAILURES = (
+    "WITH " + _PARSED_CTE
+    + f"""
+SELECT fetch_id, line_no, id, 'time' AS column_name, time AS value
+FROM parsed WHERE time IS NOT NULL AND ({_utc_sql('time')}) IS NULL
+UNION ALL
+SELECT fetch_id, line_no, id, 'updated', updated
+FROM parsed WHERE updated IS NOT NULL AND ({_utc_sql('updated')}) IS NULL
+"""
+)
+
+_BATCH_CTE = (
+    _PARSED_CTE
+    + f""",
+timed AS (SELECT *, {_utc_sql('time')} AS t FROM parsed),
+batch AS (SELECT * FROM timed WHERE t IS NULL OR CAST(t AS DATE) = feed_date)
+"""
+)
+
+KEY_VIOLATIONS = (
+    "WITH " + _BATCH_CTE
+    + """,
+counts AS (SELECT feed_date, id, count(*) AS occurrences FROM batch WHERE id IS NOT NULL GROUP BY feed_date, id)
+SELECT c.feed_date, c.id, c.occurrences,
+       coalesce(CAST(s.time AS DATE) <> c.feed_date, false) AS staged_elsewhere
+FROM counts c LEFT JOIN staged_quakes s ON s.id = c.id
+WHERE c.occurrences >= 2 OR coalesce(CAST(s.time AS DATE) <> c.feed_date, false)
+"""
+)
+
+LANDING_VS_STAGING_BY_DAY = (
+    "WITH " + _PARSED_CTE
+    + f""",
+timed AS (SELECT *, {_utc_sql('time')} AS t FROM parsed),
+per_day AS (
+    SELECT feed_date, count(*) AS landed_rows,
+           count(*) FILTER (WHERE t IS NOT NULL AND CAST(t AS DATE) <> feed_date) AS other_day_rows,
+           count(*) FILTER (WHERE t IS NULL) AS bad_time_rows
+    FROM timed GROUP BY feed_date
+),
+staged AS (SELECT CAST(time AS DATE) AS day, count(*) AS n FROM staged_quakes GROUP BY 1)
+SELECT d.feed_date,
+       coalesce(p.landed_rows, 0) AS landed_rows,
+       coalesce(p.other_day_rows, 0) AS other_day_rows,
+       coalesce(p.bad_time_rows, 0) AS bad_time_rows,
+       coalesce(s.n, 0) AS staged_rows
+FROM (SELECT DISTINCT feed_date FROM landed) d
+LEFT JOIN per_day p ON p.feed_date = d.feed_date
+LEFT JOIN staged s ON s.day = d.feed_date
+"""
+)
+
+BY_QUERY.update({
+    "late_arrivals": LATE_ARRIVALS,
+    "timestamp_parse_failures": TIMESTAMP_PARSE_FAILURES,
+    "key_violations": KEY_VIOLATIONS,
+    "landing_vs_staging_by_day": LANDING_VS_STAGING_BY_DAY,
+})
