@@ -8,7 +8,15 @@ every event with every place), so they serve as an independent statement of
 the expected result on small inputs.
 """
 
-from seismart.schemas import LENGTH_LIMITS, NULL_TOKENS, REQUIRED_COLUMNS, STAGING_COLUMNS, feed_name
+from seismart.schemas import (
+    FEED_COLUMNS,
+    LENGTH_LIMITS,
+    NULL_TOKENS,
+    NUMERIC_COLUMNS,
+    REQUIRED_COLUMNS,
+    STAGING_COLUMNS,
+    feed_name,
+)
 
 # Nearest usable place of every staged event, by brute force.
 _NEAREST_CTE = """
@@ -464,3 +472,174 @@ BY_QUERY.update({
     "key_violations": KEY_VIOLATIONS,
     "landing_vs_staging_by_day": LANDING_VS_STAGING_BY_DAY,
 })
+
+
+
+def _number_sql(col: str) -> str:
+    """The double value of plain decimal text in ``col``, else NULL."""
+    return f"CASE WHEN regexp_matches({col}, '^[+-]?\\d+(\\.\\d+)?([eE][+-]?\\d+)?$') THEN CAST({col} AS DOUBLE) END"
+
+
+def _typed_sql(col: str) -> str:
+    if col in ("time", "updated"):
+        return f"{_utc_sql(col)} AS {col}"
+    if col in NUMERIC_COLUMNS:
+        return f"{_number_sql(col)} AS {col}"
+    return col
+
+
+_FEED_NAMES_SQL = "[" + ", ".join(f"'{c}'" for c in FEED_COLUMNS) + "]"
+
+_VIOLATION_SELECTS = (
+    [f"SELECT feed_date, fetch_id, line_no, id, 'null' AS rule, '{c}' AS column_name FROM pbatch WHERE {c} IS NULL"
+     for c in REQUIRED_COLUMNS]
+    + [f"SELECT feed_date, fetch_id, line_no, id, 'timestamp', '{c}' FROM pbatch "
+       f"WHERE {c} IS NOT NULL AND ({_utc_sql(c)}) IS NULL" for c in ("time", "updated")]
+    + [f"SELECT feed_date, fetch_id, line_no, id, 'number', '{c}' FROM pbatch "
+       f"WHERE {c} IS NOT NULL AND ({_number_sql(c)}) IS NULL" for c in NUMERIC_COLUMNS]
+    + [f"SELECT feed_date, fetch_id, line_no, id, 'length', '{c}' FROM pbatch WHERE length({c}) > {n}"
+       for c, n in LENGTH_LIMITS.items()]
+    + ["SELECT b.feed_date, b.fetch_id, b.line_no, b.id, 'key', 'id' FROM pbatch b "
+       "JOIN pkeys k ON k.feed_date = b.feed_date AND k.id = b.id"]
+    + ["SELECT h.feed_date, h.fetch_id, 0, CAST(NULL AS VARCHAR), 'header', m.name FROM headers h, "
+       "unnest(list_filter(" + _FEED_NAMES_SQL + ", lambda c: NOT list_contains(h.header, c))) AS m(name) "
+       "WHERE h.feed_date IN (SELECT day FROM pending)"]
+)
+
+# Pending days, their batches and every violation that blocks a day's load.
+_PENDING_CTE = (
+    _BATCH_CTE
+    + """,
+staged_days AS (SELECT DISTINCT CAST(time AS DATE) AS day FROM staged_quakes),
+pending AS (
+    SELECT DISTINCT feed_date AS day FROM feed_requests WHERE feed_date NOT IN (SELECT day FROM staged_days)
+),
+pbatch AS (SELECT * FROM batch WHERE feed_date IN (SELECT day FROM pending)),
+pcounts AS (SELECT feed_date, id, count(*) AS n FROM pbatch WHERE id IS NOT NULL GROUP BY feed_date, id),
+pkeys AS (
+    SELECT c.feed_date, c.id FROM pcounts c LEFT JOIN staged_quakes s ON s.id = c.id
+    WHERE c.n >= 2 OR coalesce(CAST(s.time AS DATE) <> c.feed_date, false)
+),
+violations AS (
+"""
+    + "\n UNION ALL\n".join(_VIOLATION_SELECTS)
+    + """
+),
+landed_days AS (
+    SELECT feed_date AS day FROM (
+        SELECT feed_date, object_key, bool_or(http_status = 200) AS ok FROM feed_requests GROUP BY 1, 2
+    ) GROUP BY feed_date HAVING bool_and(ok)
+)
+"""
+)
+
+STAGING_VIOLATIONS = (
+    "WITH " + _PENDING_CTE + "SELECT feed_date, fetch_id, line_no, id, rule, column_name FROM violations"
+)
+
+DAY_LOAD_OUTCOME = (
+    "WITH " + _PENDING_CTE
+    + """,
+sizes AS (SELECT feed_date, count(*) AS n FROM batch GROUP BY feed_date),
+vcounts AS (SELECT feed_date, count(*) AS n FROM violations GROUP BY feed_date)
+SELECT d.feed_date,
+       CASE WHEN d.feed_date IN (SELECT day FROM staged_days) THEN 'already_loaded'
+            WHEN d.feed_date NOT IN (SELECT day FROM landed_days) THEN 'not_landed'
+            WHEN coalesce(s.n, 0) = 0 THEN 'empty'
+            WHEN coalesce(v.n, 0) > 0 THEN 'rejected'
+            ELSE 'loaded' END AS outcome,
+       coalesce(s.n, 0) AS batch_rows,
+       CASE WHEN d.feed_date IN (SELECT day FROM staged_days) THEN 0 ELSE coalesce(v.n, 0) END AS violations
+FROM (SELECT DISTINCT feed_date FROM feed_requests) d
+LEFT JOIN sizes s ON s.feed_date = d.feed_date
+LEFT JOIN vcounts v ON v.feed_date = d.feed_date
+"""
+)
+
+INGEST_FEED_TO_STAGING = (
+    "WITH " + _PENDING_CTE
+    + """,
+loadable AS (
+    SELECT day FROM pending
+    WHERE day IN (SELECT day FROM landed_days)
+      AND day IN (SELECT feed_date FROM pbatch)
+      AND day NOT IN (SELECT feed_date FROM violations)
+)
+SELECT """ + ", ".join(_typed_sql(c) for c in STAGING_COLUMNS) + """, feed_date AS event_date
+FROM pbatch WHERE feed_date IN (SELECT day FROM loadable)
+"""
+)
+
+PENDING_DAYS = """
+WITH staged_days AS (SELECT DISTINCT CAST(time AS DATE) AS day FROM staged_quakes),
+bounds AS (SELECT min(feed_date) AS lo, max(feed_date) AS hi FROM feed_requests),
+landed_days AS (
+    SELECT feed_date AS day FROM (
+        SELECT feed_date, object_key, bool_or(http_status = 200) AS ok FROM feed_requests GROUP BY 1, 2
+    ) GROUP BY feed_date HAVING bool_and(ok)
+)
+SELECT 'staging' AS layer, day FROM landed_days, bounds
+WHERE day NOT IN (SELECT day FROM staged_days) AND day BETWEEN lo AND hi
+UNION ALL
+SELECT 'core', day FROM staged_days, bounds WHERE day BETWEEN lo AND hi
+"""
+
+FEED_WINDOW_SCAN = (
+    "WITH " + _PARSED_CTE
+    + """,
+typed AS (SELECT fetch_id, line_no, """ + ", ".join(_typed_sql(c) for c in STAGING_COLUMNS) + """ FROM parsed),
+win AS (
+    SELECT CAST(min(starttime) AS TIMESTAMP) AS lo, CAST(max(endtime) AS TIMESTAMP) AS hi FROM feed_requests
+)
+SELECT typed.* FROM typed, win WHERE time BETWEEN lo AND hi
+"""
+)
+
+BY_QUERY.update({
+    "staging_violations": STAGING_VIOLATIONS,
+    "day_load_outcome": DAY_LOAD_OUTCOME,
+    "ingest_feed_to_staging": INGEST_FEED_TO_STAGING,
+    "pending_days": PENDING_DAYS,
+    "feed_window_scan": FEED_WINDOW_SCAN,
+})
+
+# The stream's final staging rows equal a batch ingest over the full tables.
+INCREMENTAL_INGEST_STREAM = INGEST_FEED_TO_STAGING
+
+BACKFILL_ALL_LAYERS = (
+    """
+SELECT strftime(time, '%Y-%m-%d') AS date, count(*) AS earthquakes_count
+FROM (
+    SELECT time FROM staged_quakes
+    UNION ALL
+    SELECT time FROM (""" + INGEST_FEED_TO_STAGING + """) loaded
+)
+GROUP BY 1
+"""
+)
+
+PUBLISH_DAILY_MARTS = (
+    "WITH " + _NEAREST_CTE
+    + """,
+regions AS (SELECT date, region, count(*) AS n FROM located GROUP BY date, region),
+top AS (
+    SELECT date, region, n FROM (
+        SELECT *, row_number() OVER (PARTITION BY date ORDER BY n DESC, region COLLATE "binary") AS rn
+        FROM regions)
+    WHERE rn = 1
+)
+SELECT 'all_count' AS mart, date, CAST(NULL AS VARCHAR) AS country, CAST(NULL AS VARCHAR) AS region,
+       count(*) AS earthquakes_count
+FROM located GROUP BY date
+UNION ALL
+SELECT 'country_count', date, country, NULL, count(*) FROM located GROUP BY date, country
+UNION ALL
+SELECT 'region_count', date, NULL, region, n FROM top
+"""
+)
+
+BY_QUERY.update({
+    "incremental_ingest_stream": INCREMENTAL_INGEST_STREAM,
+    "backfill_all_layers": BACKFILL_ALL_LAYERS,
+    "publish_daily_marts": PUBLISH_DAILY_MARTS,
+})
