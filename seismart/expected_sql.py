@@ -643,3 +643,76 @@ BY_QUERY.update({
     "backfill_all_layers": BACKFILL_ALL_LAYERS,
     "publish_daily_marts": PUBLISH_DAILY_MARTS,
 })
+
+BUILD_STAR_SCHEMA = (
+    "WITH keys AS (" + SURROGATE_KEYS + """)
+SELECT s.id, s.depth, s.nst, s.gap, s.dmin, s.rms, s.status,
+       k.k AS time_id, k.k AS location_id, k.k AS magnitude_id, k.event_date
+FROM staged_quakes s JOIN keys k ON k.id = s.id
+"""
+)
+
+PUBLISH_DAYS_ATOMIC = (
+    "WITH keys AS (" + SURROGATE_KEYS + """),
+per_day AS (SELECT event_date, count(*) AS row_count, CAST(sum(k) AS BIGINT) AS key_sum FROM keys GROUP BY 1)
+SELECT t.table_name, p.event_date, p.row_count, p.key_sum
+FROM per_day p, (VALUES ('dim_time'), ('dim_location'), ('dim_magnitude'), ('fact_earthquakes')) t(table_name)
+"""
+)
+
+LAND_FEED_FILES = (
+    "WITH " + _LANDED_CTE
+    + """
+SELECT h.object_key, h.feed_date, h.fetch_id, h.requested_at,
+       (SELECT count(*) FROM feed_lines l WHERE l.fetch_id = h.fetch_id AND l.line_no >= 1) AS data_lines,
+       len(list_filter(""" + _FEED_NAMES_SQL + """, lambda c: NOT list_contains(h.header, c))) = 0
+           AS header_complete
+FROM headers h
+"""
+)
+
+
+def _marts_over(source_sql: str) -> str:
+    """The three marts over the staging rows that ``source_sql`` selects."""
+    cte = _NEAREST_CTE.replace("staged_quakes", "src")
+    return (
+        "WITH src AS (" + source_sql + "), " + cte
+        + """,
+regions AS (SELECT date, region, count(*) AS n FROM located GROUP BY date, region),
+top AS (
+    SELECT date, region, n FROM (
+        SELECT *, row_number() OVER (PARTITION BY date ORDER BY n DESC, region COLLATE "binary") AS rn
+        FROM regions)
+    WHERE rn = 1
+)
+SELECT 'all_count' AS mart, date, CAST(NULL AS VARCHAR) AS country, CAST(NULL AS VARCHAR) AS region,
+       count(*) AS earthquakes_count
+FROM located GROUP BY date
+UNION ALL
+SELECT 'country_count', date, country, NULL, count(*) FROM located GROUP BY date, country
+UNION ALL
+SELECT 'region_count', date, NULL, region, n FROM top
+"""
+    )
+
+
+_ALL_STAGING = (
+    "SELECT " + ", ".join(STAGING_COLUMNS) + " FROM staged_quakes UNION ALL SELECT "
+    + ", ".join(STAGING_COLUMNS) + " FROM (" + INGEST_FEED_TO_STAGING + ") loaded"
+)
+
+STREAMING_DAILY_MARTS = _marts_over(_ALL_STAGING)
+
+# One day (the earliest requested feed day) through every layer.
+RUN_SINGLE_DAY = _marts_over(
+    "SELECT * FROM (" + _ALL_STAGING + ") a "
+    "WHERE CAST(time AS DATE) = (SELECT min(feed_date) FROM feed_requests)"
+)
+
+BY_QUERY.update({
+    "build_star_schema": BUILD_STAR_SCHEMA,
+    "publish_days_atomic": PUBLISH_DAYS_ATOMIC,
+    "land_feed_files": LAND_FEED_FILES,
+    "streaming_daily_marts": STREAMING_DAILY_MARTS,
+    "run_single_day": RUN_SINGLE_DAY,
+})
