@@ -716,3 +716,23 @@ BY_QUERY.update({
     "streaming_daily_marts": STREAMING_DAILY_MARTS,
     "run_single_day": RUN_SINGLE_DAY,
 })
+
+_COMPARED = [c for c in STAGING_COLUMNS if c != "id"]
+
+IGNORED_REVISIONS = (
+    "WITH " + _PARSED_CTE
+    + """,
+typed AS (SELECT """ + ", ".join(_typed_sql(c) for c in STAGING_COLUMNS) + """ FROM parsed WHERE id IS NOT NULL),
+diffs AS (
+    SELECT s.id, CAST(s.time AS DATE) AS event_date,
+           unnest(list_filter([""" + ", ".join(
+        f"CASE WHEN t.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in _COMPARED
+    ) + """], lambda x: x IS NOT NULL)) AS column_name
+    FROM staged_quakes s JOIN typed t ON t.id = s.id
+)
+SELECT id, event_date, list_sort(list(DISTINCT column_name)) AS changed_columns
+FROM diffs GROUP BY id, event_date
+"""
+)
+
+BY_QUERY["ignored_revisions"] = IGNORED_REVISIONS
