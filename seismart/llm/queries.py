@@ -10,13 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismart.llm import exact_dedup, language_id, packing, simhash, toxicity
+from seismart.llm import bpe, exact_dedup, html_text, language_id, packing, quality, simhash, toxicity, url_filter
 from seismart.llm.rows import is_held_out
 
 #: Documents that score at least this much count as toxic.
 TOXIC_FROM = 0.3
 #: Tokenizer files in the folder that the environment variable TOKENIZER_DIR names.
-WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+#: (verdict, host, start of the path) of sites that are decided without mining.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +71,29 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each piece of each tokenised document with its place in a training sequence."""
     return packing.pack(_table(spark, tables_dir, "documents"), tokenizer_json(WORD_TOKENIZER)).withColumnRenamed("id", "doc_id")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its token ids and of the text they decode to."""
+    return bpe.round_trip(_table(spark, tables_dir, "documents"), tokenizer_json(BYTE_TOKENIZER)).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each web page's main text."""
+    found = html_text.extract(_table(spark, tables_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality measures and whether they pass the limits of its language and source."""
+    return quality.judge(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's URL verdict; a page is labelled through the document number in its path."""
+    pages, labels = _table(spark, tables_dir, "pages"), _table(spark, tables_dir, "labels")
+    host, path = url_filter.host_of(F.col("url")), url_filter.path_of(F.col("url"))
+    number = F.regexp_extract(path, "/([0-9]{1,18})(?:[/.]|$)", 1).try_cast("bigint")
+    labelled = pages.select(url_filter.tokens_of(host, path).alias("tokens"), number.alias("doc_id")).join(labels, "doc_id")
+    mined = url_filter.mine_rules(labelled.select("tokens", (F.col("quality") == 0).alias("bad")))
+    return url_filter.judge(pages, URL_RULES, mined).withColumnRenamed("id", "page_id")
