@@ -101,7 +101,8 @@ def blocks(page: str | None) -> Iterator[Block]:
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
-                yield from finished()
+                if stack[-1][1:] != stack[depth - 1][1:]:
+                    yield from finished()
                 del stack[depth:]
             continue
         if tag in RAW:

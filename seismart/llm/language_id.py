@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismart.llm.rows import bounded_sample, id_and_text, map_texts, whole_row_and_text
+from seismart.llm.rows import bounded_sample, id_and_text, map_texts, whole_rows
 from seismart.session import materialize
 
 UNKNOWN = "und"
@@ -150,7 +150,7 @@ def _reliability(rows: DataFrame, model: LanguageModel) -> np.ndarray:
     return right / right.sum(axis=1, keepdims=True)
 
 
-def _with_language(rows: DataFrame, model: LanguageModel) -> DataFrame:
+def _with_language(rows: DataFrame, model: LanguageModel, text_in_row: str | None = None) -> DataFrame:
     def per_task():
         def compute(texts: list) -> dict[str, pa.Array]:
             found = [model.predict(t) for t in texts]
@@ -162,7 +162,7 @@ def _with_language(rows: DataFrame, model: LanguageModel) -> DataFrame:
 
         return compute
 
-    return map_texts(rows, "lang_pred string, score double, ambiguous boolean", per_task)
+    return map_texts(rows, "lang_pred string, score double, ambiguous boolean", per_task, text_in_row)
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,4 +176,4 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Like ``identify``, but with each whole row in the struct column ``row`` in place of its id."""
-    return _with_language(whole_row_and_text(docs, text_col), model)
+    return _with_language(whole_rows(docs), model, text_col)

@@ -34,7 +34,7 @@ END_ID = 0
 SPLITS = 12
 ROUNDS = 200
 BROADCAST_ROWS = 1_000_000
-MEMO = 400_000
+MEMO = 250_000
 
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismart.llm import bpe, exact_dedup, html_text, language_id, packing, quality, simhash, toxicity, url_filter
+from seismart.llm import bpe, exact_dedup, html_text, language_id, line_dedup, packing, quality, simhash, toxicity, url_filter
 from seismart.llm.rows import is_held_out
 
 #: Documents that score at least this much count as toxic.
@@ -97,3 +97,8 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = pages.select(url_filter.tokens_of(host, path).alias("tokens"), number.alias("doc_id")).join(labels, "doc_id")
     mined = url_filter.mine_rules(labelled.select("tokens", (F.col("quality") == 0).alias("bad")))
     return url_filter.judge(pages, URL_RULES, mined).withColumnRenamed("id", "page_id")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document the lines that repeat a line of an earlier document, or an earlier line of its own."""
+    return line_dedup.repeated_lines(_table(spark, tables_dir, "documents"), max_edits=2).withColumnRenamed("id", "doc_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,9 +22,9 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str, as_bytes: bool = Fa
     return docs.select(F.col(id_col).alias("id"), text.alias("text"))
 
 
-def whole_row_and_text(docs: DataFrame, text_col: str) -> DataFrame:
-    """Each row as a struct ``row`` beside its text, so that new columns cannot clash with its own."""
-    return docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as a struct ``row``, so that new columns cannot clash with its own."""
+    return docs.select(F.struct("*").alias("row"))
 
 
 def drop_ids(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
@@ -32,9 +33,11 @@ def drop_ids(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
     return docs.join(broadcast_if_at_most(dropped, dropped.count(), BROADCAST_IDS), id_col, "left_anti").select(docs.columns)
 
 
-def map_texts(rows: DataFrame, schema: str, per_batch: Callable[[], Callable[[list], dict[str, pa.Array]]]) -> DataFrame:
+def map_texts(rows: DataFrame, schema: str, per_batch: Callable[[], Callable[[list], dict[str, pa.Array]]], text_in_row: str | None = None) -> DataFrame:
     """Add columns computed from ``text`` to every other column of ``rows``.
 
+    With ``text_in_row``, the text is that field of the struct column ``row``.
+
     ``per_batch()`` runs once per task and returns a function from the list of
     a batch's texts (None where null) to the new columns. ``schema`` names the
     new columns with their types. The text itself is not returned.
@@ -48,7 +51,8 @@ def map_texts(rows: DataFrame, schema: str, per_batch: Callable[[], Callable[[li
             # Long texts can make a batch large; slices keep the Python side small.
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                new = compute(part.column("text").to_pylist())
+                text = pc.struct_field(part.column("row"), text_in_row) if text_in_row else part.column("text")
+                new = compute(text.to_pylist())
                 columns = {n: part.column(n) for n in part.schema.names if n != "text"}
                 yield pa.RecordBatch.from_pydict(columns | new)
 

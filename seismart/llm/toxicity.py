@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismart.llm.rows import bounded_sample, id_and_text, map_texts, whole_row_and_text
+from seismart.llm.rows import bounded_sample, id_and_text, map_texts, whole_rows
 from seismart.session import materialize
 
 #: Labelled documents of each class used for training, chosen by a hash of their id.
@@ -35,7 +35,7 @@ FUZZY_LENGTH = 5
 WINDOW = 25
 #: What a quoted hit weighs in comparison with an open one, and a misspelled one with an exact one.
 QUOTED, MISSPELLED = 0.1, 0.7
-MEMO = 300_000
+MEMO = 100_000
 
 #: Words may hold signs that stand in for letters.
 _WORD = re.compile(r"\w(?:[\w@$*]*\w)?")
@@ -245,12 +245,12 @@ def _features(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(rows, "features array<double>", per_task)
 
 
-def _with_score(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+def _with_score(rows: DataFrame, model: ToxicityModel, text_in_row: str | None = None) -> DataFrame:
     def per_task():
         lexicon = Lexicon(model.lexicon, model.known)
         return lambda texts: {"score": pa.array([model.score(lexicon.features(t)) for t in texts], pa.float64())}
 
-    return map_texts(rows, "score double", per_task)
+    return map_texts(rows, "score double", per_task, text_in_row)
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -263,4 +263,4 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
 
 def with_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Like ``score``, but with each whole row in the struct column ``row`` in place of its id."""
-    return _with_score(whole_row_and_text(docs, text_col), model)
+    return _with_score(whole_rows(docs), model, text_col)
