@@ -405,7 +405,7 @@ def _utc_sql(col: str) -> str:
     minutes = f"try_cast(substr({zone}, 5, 2) AS INTEGER)"
     offset = (
         f"CASE WHEN length({zone}) <= 1 THEN 0 "
-        f"WHEN {hours} <= 18 AND {minutes} <= 59 THEN "
+        f"WHEN {hours} <= 23 AND {minutes} <= 59 THEN "
         f"(CASE WHEN starts_with({zone}, '-') THEN -1 ELSE 1 END) * ({hours} * 3600 + {minutes} * 60) END"
     )
     return (

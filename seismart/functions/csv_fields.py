@@ -27,7 +27,7 @@ def unquote(field: Column) -> Column:
     """Text of one field: a quoted field loses its outer quotes and inner quotes are undoubled."""
     return F.when(
         field.startswith('"'),
-        F.replace(F.regexp_replace(field, r'^"(.*)"$', "$1"), F.lit('""'), F.lit('"')),
+        F.replace(F.regexp_replace(field, r'(?s)^"(.*)"$', "$1"), F.lit('""'), F.lit('"')),
     ).otherwise(field)
 
 

@@ -31,7 +31,7 @@ def parse_iso_timestamp(text: Column) -> Column:
     offset_minutes = F.substring(zone, 5, 2).cast("int")
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     offset_micros = F.when(
-        (F.length(zone) == 6) & (offset_hours <= 18) & (offset_minutes <= 59),
+        (F.length(zone) == 6) & (offset_hours <= 23) & (offset_minutes <= 59),
         sign * (offset_hours * 3600 + offset_minutes * 60) * F.lit(1_000_000).cast("long"),
     ).when(F.length(zone) <= 1, F.lit(0).cast("long"))
     utc_micros = F.unix_micros(wall_clock) - offset_micros
@@ -61,11 +61,6 @@ def weekday_name(ts: Column) -> Column:
     return F.date_format(ts, "EEEE")
 
 
-def day_start(day: Column) -> Column:
-    """Midnight at the start of a date, as timestamp_ntz."""
-    return day.cast("timestamp_ntz")
-
-
 def day_window(day: Column) -> tuple[Column, Column]:
     """The feed request window of a day: the day and the next day, as 'yyyy-MM-dd' text."""
     return F.date_format(day, "yyyy-MM-dd"), F.date_format(F.date_add(day, 1), "yyyy-MM-dd")

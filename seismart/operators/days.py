@@ -90,13 +90,6 @@ def staging_gaps(staging: DataFrame) -> DataFrame:
     return calendar.join(days, "day", "left_anti")
 
 
-def day_range(spark: SparkSession, start, end) -> DataFrame:
-    """day: every date from start to end, both included."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day")
-    )
-
-
 def pending_days(
     requests: DataFrame,
     staging_days: DataFrame,

@@ -9,8 +9,10 @@ with both tables. Instead each round is a grid equi-join:
 1. Places are hashed into square cells and copied into the eight cells
    around their own, so the 3x3 block around an event's cell is one
    equi-join key (level, cell row, cell column) away.
-2. Each event takes the minimum of ``struct(dist2, place_id)`` over the
-   places of its block.
+2. All places of a block are one array in one row, so each event joins at
+   most one row and takes the minimum of ``struct(dist2, place_id)`` over the
+   array. There are no pair rows to sort or aggregate, and a cell that holds
+   most events can be split over many tasks.
 3. A place outside the block is at least as far away as the block's nearest
    edge, so a match nearer than that edge (less a small margin for rounding)
    is final. Other events retry with cells twice as wide; once a cell is
@@ -135,7 +137,8 @@ def _multi_level_place_cells(candidates: DataFrame, levels: dict[int, float]) ->
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
-    return out
+    block = F.collect_list(F.struct("place_id", "_plat", "_plon"))
+    return out.groupBy("_lvl", "_cy", "_cx").agg(block.alias("_places"))
 
 
 def _start_levels(points: DataFrame, candidates: DataFrame, coarse: float, n_spots: int, full_level: int) -> DataFrame:
@@ -187,10 +190,12 @@ def nearest_place(
     )
     remaining = materialize(_start_levels(pts.where(ok), candidates, coarse, n_spots, full_level))
     found = []
-    d2 = (F.col("_lat") - F.col("_plat")) * (F.col("_lat") - F.col("_plat")) + (
-        F.col("_lon") - F.col("_plon")
-    ) * (F.col("_lon") - F.col("_plon"))
-    best = F.min(F.when(F.col("place_id").isNotNull(), F.struct(d2.alias("d2"), F.col("place_id"))))
+
+    def measured(place: Column) -> Column:
+        dy, dx = F.col("_lat") - place["_plat"], F.col("_lon") - place["_plon"]
+        return F.struct((dy * dy + dx * dx).alias("d2"), place["place_id"].alias("place_id"))
+
+    best = F.array_min(F.transform("_places", measured))
     while True:
         active = sorted(r[0] for r in remaining.select("_lvl").distinct().collect())
         if not active:
@@ -206,8 +211,7 @@ def nearest_place(
         )
         outcome = materialize(
             probe.join(cells, ["_lvl", "_cy", "_cx"], "left")
-            .groupBy("id", "_lat", "_lon", "_lvl", "_size", "_cy", "_cx")
-            .agg(best.alias("_best"))
+            .select("id", "_lat", "_lon", "_lvl", "_size", "_cy", "_cx", best.alias("_best"))
         )
         settled = F.col("_best").isNotNull() & (
             (F.col("_lvl") >= full_level) | (F.col("_best.d2") < _edge_limit(F.col("_size")))

@@ -116,31 +116,6 @@ def fact_earthquakes(keyed: DataFrame) -> DataFrame:
     )
 
 
-def fact_from_dimensions(staging: DataFrame, dim_time_rows: DataFrame, dim_location_rows: DataFrame,
-                         dim_magnitude_rows: DataFrame, lineage: DataFrame) -> DataFrame:
-    """The fact table built by joining each staged event to its three dimension rows.
-
-    ``lineage`` maps event id to dimension key (id, event_date, k). Joins carry
-    event_date, so each matches within a day's partitions. This is the
-    join-based form of the fact build; ``fact_earthquakes`` is the same result
-    without joins.
-    """
-    base = with_event_date(staging).join(lineage, ["id", "event_date"])
-    t = dim_time_rows.select(F.col("id").alias("time_id"), "event_date")
-    loc = dim_location_rows.select(F.col("id").alias("location_id"), "event_date")
-    mag = dim_magnitude_rows.select(F.col("id").alias("magnitude_id"), "event_date")
-    return (
-        base.join(t, (base.k == t.time_id) & (base.event_date == t.event_date))
-        .drop(t.event_date)
-        .join(loc, (F.col("k") == loc.location_id) & (base.event_date == loc.event_date))
-        .drop(loc.event_date)
-        .join(mag, (F.col("k") == mag.magnitude_id) & (base.event_date == mag.event_date))
-        .drop(mag.event_date)
-        .select("id", "depth", "nst", "gap", "dmin", "rms", "status", "time_id", "location_id",
-                "magnitude_id", base.event_date)
-    )
-
-
 def located_events(fact: DataFrame, dim_location_rows: DataFrame, dim_time_rows: DataFrame) -> DataFrame:
     """id, date, region, country: each fact dated and placed through the star join."""
     loc = dim_location_rows.select(

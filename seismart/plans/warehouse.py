@@ -51,6 +51,8 @@ TABLES = {
     "region_count": ("dm", _with_day(REGION_COUNT_SCHEMA)),
 }
 
+REJECTED_SCHEMA = "fetch_id long, line_no int, id string, rule string, column_name string, feed_date date"
+
 CORE_TABLES = ("dim_location", "dim_magnitude", "fact_earthquakes", "dim_time")
 MART_TABLES = ("country_count", "region_count", "all_count")
 
@@ -115,6 +117,28 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def write_rejected(self, violations: DataFrame) -> None:
+        """Replace the report of the feed days present in ``violations``."""
+        (
+            violations.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("feed_date")
+            .parquet(f"{self.root}/pdl/rejected_days")
+        )
+
+    def rejected(self) -> DataFrame:
+        """fetch_id, line_no, id, rule, column_name, feed_date: why days did not load, as of their last attempt."""
+        return self.spark.read.schema(REJECTED_SCHEMA).parquet(f"{self.root}/pdl/rejected_days")
+
+    def clear_days(self, days: list) -> None:
+        """Empty the given days in every table: first those that mark a day as done, staging last."""
+        others = [t for t in (*CORE_TABLES, *MART_TABLES) if t not in ("all_count", "dim_time")]
+        for table in ("all_count", "dim_time", *others, "raw_earthquakes"):
+            held = {r[0] for r in self.days(table).where(F.col("day").isin(days)).collect()}
+            empty = self.spark.createDataFrame([], StructType([f for f in self.schema(table).fields if f.name != "event_date"]))
+            for day in sorted(held):
+                empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(table)}/event_date={day}")
+
     def declare(self, database_prefix: str = "") -> DataFrame:
         """Register the eight tables in the catalog under databases pdl, cl and dm.
 

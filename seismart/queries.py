@@ -21,7 +21,7 @@ from seismart.plans import core, jobs
 from seismart.plans.ingest import IngestPlan, ingest
 from seismart.plans.warehouse import Warehouse
 from seismart.schemas import STAGING_COLUMNS
-from seismart.session import configure, fresh_dir, spread
+from seismart.session import configure, fresh_dir, materialize, spread
 from seismart.sources import feed, landing
 
 
@@ -44,6 +44,11 @@ class Tables:
     def lines(self) -> DataFrame:
         return spread(self.read("feed_lines"))
 
+    @property
+    def lines_path(self) -> str:
+        """The line table for a stream: a pattern, since a stream takes a single file only by pattern."""
+        return f"{self.root}/feed_lines.parque[t]"
+
     @property
     def staged(self) -> DataFrame:
         return spread(self.read("staged_quakes"))
@@ -141,8 +146,10 @@ def day_load_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gazetteer_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places with unusable coordinates; only a gazetteer without any row is an error."""
     t = Tables(spark, tables_dir)
-    geo.require_places(t.places)
+    if t.places.isEmpty():
+        raise ValueError("the gazetteer has no rows")
     return geo.gazetteer_problems(t.places)
 
 
@@ -173,12 +180,11 @@ def pending_days(spark: SparkSession, tables_dir: str, start=None, end=None) ->
 def staged_day_scan(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
     """Staged rows of whole UTC days; by default every staged day."""
     t = Tables(spark, tables_dir)
-    rows = day_ops.with_event_date(t.staged)
-    if days is None:
-        return rows.select(*STAGING_COLUMNS, "event_date")
-    wanted = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
-    day_list = spark.createDataFrame([(d,) for d in wanted], "event_date date")
-    return rows.join(F.broadcast(day_list), "event_date").select(*STAGING_COLUMNS, "event_date")
+    if days is not None:
+        days = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
+        if not days:
+            return day_ops.with_event_date(t.staged).limit(0).select(*STAGING_COLUMNS, "event_date")
+    return t.warehouse("scan").staging(days).select(*STAGING_COLUMNS, "event_date")
 
 
 def landing_vs_staging_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,10 +278,11 @@ def region_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = _counts(Tables(spark, tables_dir))
+    """The place marts against the count of staged events, so that an event lost in geocoding shows."""
+    counts = materialize(_counts(Tables(spark, tables_dir)))
     regions = marts.region_daily_count(counts)
     return marts.mart_reconciliation(
-        marts.daily_count(counts), marts.country_daily_count(counts), regions, marts.top_region_daily(regions)
+        daily_count(spark, tables_dir), marts.country_daily_count(counts), regions, marts.top_region_daily(regions)
     )
 
 
@@ -359,8 +366,7 @@ def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
     t = Tables(spark, tables_dir)
     wh = t.warehouse("stream")
-    run_ingest_stream(spark, t.root, t.requests, wh, f"{wh.root}/_stream_checkpoint", t.places,
-                      file_glob="feed_lines.parquet")
+    run_ingest_stream(spark, t.lines_path, t.requests, wh, f"{wh.root}/_stream_checkpoint", t.places)
     return wh.read("raw_earthquakes")
 
 
@@ -370,8 +376,7 @@ def streaming_daily_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     wh = t.warehouse("stream-marts")
-    run_ingest_stream(spark, t.root, t.requests, wh, f"{wh.root}/_stream_checkpoint", t.places,
-                      file_glob="feed_lines.parquet")
+    run_ingest_stream(spark, t.lines_path, t.requests, wh, f"{wh.root}/_stream_checkpoint", t.places)
     return core.read_marts(wh)
 
 

@@ -108,33 +108,12 @@ STAGING_TABLE_SCHEMA = StructType(
     STAGING_SCHEMA.fields + [StructField("event_date", DateType(), False)]
 )
 
-FEED_REQUESTS_SCHEMA = StructType([
-    StructField("fetch_id", LongType(), False),
-    StructField("object_key", StringType(), False),
-    StructField("feed_date", DateType(), False),
-    StructField("starttime", StringType(), False),
-    StructField("endtime", StringType(), False),
-    StructField("requested_at", TimestampNTZType(), False),
-    StructField("attempt", IntegerType(), False),
-    StructField("http_status", IntegerType(), False),
-])
-
 FEED_LINES_SCHEMA = StructType([
     StructField("fetch_id", LongType(), False),
     StructField("line_no", IntegerType(), False),
     StructField("line", StringType(), False),
 ])
 
-PLACES_SCHEMA = StructType([
-    StructField("place_id", LongType(), False),
-    StructField("name", StringType(), False),
-    StructField("lat", DoubleType(), False),
-    StructField("lon", DoubleType(), False),
-    StructField("admin1", StringType(), True),
-    StructField("admin2", StringType(), True),
-    StructField("cc", StringType(), False),
-])
-
 
 def _fields(spec):
     return StructType([StructField(n, t, nullable) for n, t, nullable in spec])
@@ -185,9 +164,3 @@ CORE_LENGTH_LIMITS = {
     "country_count": {"date": 10, "country": 50},
     "region_count": {"date": 10, "region": 50},
 }
-
-# Combined mart output: one row per mart row, tagged by mart.
-MART_ROWS_SCHEMA = _fields([
-    ("mart", _S, False), ("date", _S, False), ("country", _S, True),
-    ("region", _S, True), ("earthquakes_count", _L, False),
-])

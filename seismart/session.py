@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Scans of fewer tasks are small enough to be dealt out again.
+SMALL_SCAN_TASKS = 8
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,11 +38,13 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder.
 
-    ``spark.checkpoint.dir`` when the session names one; otherwise a folder
-    under the catalog's warehouse (``spark.sql.warehouse.dir``), which every
-    executor of a cluster reaches as well.
+    ``spark.checkpoint.dir`` when the session names one. A local session may go
+    without and then uses a folder under ``spark.sql.warehouse.dir``; on a
+    cluster that folder could be local to each machine, so there it is an error.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not shared:
         shared = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/seismart-scratch"
     return shared.rstrip("/")
@@ -66,16 +71,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many tasks as the session has cores.
+    """Give a small scan as many tasks as the session has cores.
 
     A table stored as one large file with one row group is read by a single
     task, which leaves CPU-heavy per-row work (line parsing, distance pairs)
-    on one core. Such a scan is redistributed round-robin; a scan that already
-    has enough tasks, as any many-file table does, is returned unchanged.
+    on one core. Such a scan is redistributed round-robin. Only scans of a few
+    tasks are, whatever the number of cores: they read at most about 1 GB, so
+    no large table is shuffled for it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SCAN_TASKS):
+        return df.repartition(min(cores, 4 * SMALL_SCAN_TASKS))
     return df
 
 

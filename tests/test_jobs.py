@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from seismart import queries
+from seismart.operators import marts
 from seismart.plans import core, jobs
 from seismart.plans.ingest import ingest
 from seismart.plans.warehouse import Warehouse
@@ -84,17 +86,14 @@ def test_backfill_equals_day_by_day(spark, tables, scratch_dir):
 
 
 def test_stream_resumes_after_a_stop_and_equals_batch(spark, tables, scratch_dir, monkeypatch):
-    # Spread the lines over several files, whole fetches per file, arriving one file per batch.
-    source = f"{scratch_dir}/lines"
-    fetch_ids = sorted(r[0] for r in tables["feed_lines"].select("fetch_id").distinct().collect())
-    for i in range(4):
-        part = fetch_ids[i::4]
-        tables["feed_lines"].where(F.col("fetch_id").isin(part)).coalesce(1).write.parquet(f"{source}/part{i}")
-    files = [f"{source}/part{i}/{n}" for i in range(4) for n in os.listdir(f"{source}/part{i}") if n.endswith(".parquet")]
-    flat = f"{scratch_dir}/flat"
+    # Every fetch is spread over four files, which arrive one by one and not in line order.
+    source, flat = f"{scratch_dir}/lines", f"{scratch_dir}/flat"
     os.makedirs(flat)
-    for i, path in enumerate(files):
-        os.link(path, f"{flat}/lines-{i}.parquet")
+    for i, part in enumerate((2, 0, 3, 1)):
+        chosen = F.pmod(F.xxhash64("fetch_id", "line_no"), F.lit(4)) == part
+        tables["feed_lines"].where(chosen).coalesce(1).write.parquet(f"{source}/part{i}")
+        (name,) = [n for n in os.listdir(f"{source}/part{i}") if n.endswith(".parquet")]
+        os.link(f"{source}/part{i}/{name}", f"{flat}/lines-{i}.parquet")
 
     batch = Warehouse(spark, f"{scratch_dir}/batch", seed_staging=tables["staged_quakes"])
     expected = _rows(ingest(batch, tables["feed_requests"], tables["feed_lines"]))
@@ -116,3 +115,42 @@ def test_stream_resumes_after_a_stop_and_equals_batch(spark, tables, scratch_dir
     ingest_stream.run_ingest_stream(spark, flat, tables["feed_requests"], streamed, checkpoint,
                                     max_files_per_trigger=1)
     assert _rows(streamed.read("raw_earthquakes")) == expected
+
+
+def test_stream_reads_a_table_stored_as_part_files(spark, scratch_dir):
+    """The line table may be one file or a folder; both give the rows of the batch load."""
+    source = f"{data_root()}/sf0.001"
+    for name in ("feed_requests", "staged_quakes", "places"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    spark.read.parquet(f"{source}/feed_lines.parquet").repartition(3).write.parquet(f"{scratch_dir}/feed_lines.parquet")
+    expected = _rows(queries.ingest_feed_to_staging(spark, source))
+    assert len(expected) > 0
+    assert _rows(queries.incremental_ingest_stream(spark, scratch_dir)) == expected
+
+
+def test_rejected_days_are_reported_and_not_loaded(spark, tables, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh", seed_staging=tables["staged_quakes"])
+    ingest(wh, tables["feed_requests"], tables["feed_lines"])
+    rejected = {r[0] for r in wh.rejected().select("feed_date").distinct().collect()}
+    outcome = queries.day_load_outcome(spark, f"{data_root()}/sf0.001")
+    assert rejected == {r.feed_date for r in outcome.where("outcome = 'rejected'").collect()}
+    assert not rejected & {r[0] for r in wh.days("raw_earthquakes").collect()}
+
+
+def test_a_cleared_day_loads_again(spark, tables, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh", seed_staging=tables["staged_quakes"])
+    ingest(wh, tables["feed_requests"], tables["feed_lines"])
+    day = max(r[0] for r in wh.days("raw_earthquakes").collect())
+    others = wh.read("raw_earthquakes").where(F.col("event_date") != day).count()
+    wh.clear_days([day])
+    assert wh.read("raw_earthquakes").count() == others
+    assert ingest(wh, tables["feed_requests"], tables["feed_lines"], [day]).count() > 0
+
+
+def test_reconciliation_notices_a_lost_event(spark):
+    day = "2026-04-01"
+    count = lambda n: spark.createDataFrame([(day, n)], "date string, earthquakes_count long")
+    places = spark.createDataFrame([(day, "a", 2)], "date string, country string, earthquakes_count long")
+    regions = places.withColumnRenamed("country", "region")
+    assert marts.mart_reconciliation(count(2), places, regions, count(2)).first().ok
+    assert not marts.mart_reconciliation(count(3), places, regions, count(2)).first().ok

@@ -149,3 +149,13 @@ def test_decimal_text(spark):
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r[0]: r[1] for r in df.select("v", decimal_or_null(F.col("v"))).collect()}
     assert got == cases
+
+
+def test_quoted_fields_keep_line_separators_but_not_their_quotes(spark):
+    line = 'a,"x\u2028y\u0085z\rw","q""q"'
+    assert spark.createDataFrame([(line,)], "v string").select(split_line(F.col("v"))).first()[0] == ["a", "x\u2028y\u0085z\rw", 'q"q']
+
+
+def test_zone_offsets_beyond_eighteen_hours_are_valid(spark):
+    row = spark.createDataFrame([("2026-04-02T00:00:00+19:00",)], "v string").select(parse_iso_timestamp(F.col("v"))).first()
+    assert str(row[0]) == "2026-04-01 05:00:00"
