@@ -126,3 +126,16 @@ def test_dim_time_parts(spark):
     )
     assert r.id == (dt.date(2025, 7, 19) - dt.date(1970, 1, 1)).days * 1_000_000_000 + 1
     assert r.event_date == dt.date(2025, 7, 19)
+
+
+def test_most_events_in_one_cell_without_broadcast(spark, monkeypatch):
+    """A dense swarm beside a dense cluster of places, joined by shuffle, equals brute force."""
+    rng = np.random.default_rng(1)
+    places = [(i, float(a), float(b), "A", "AA") for i, (a, b) in enumerate(rng.normal((10, 20), 0.05, (200, 2)))]
+    places += [(1000 + i, float(a), float(b), "B", "BB") for i, (a, b) in enumerate(rng.uniform((-80, -170), (80, 170), (50, 2)))]
+    events = [(f"e{i}", float(a), float(b)) for i, (a, b) in enumerate(rng.normal((10, 20), 0.01, (400, 2)))]
+    events += [(f"far{i}", float(a), float(b)) for i, (a, b) in enumerate(rng.uniform((-80, -170), (80, 170), (20, 2)))]
+    monkeypatch.setattr(geo, "MAX_BROADCAST_PLACE_CELLS", 0)
+    points = spark.createDataFrame(events, "id string, latitude double, longitude double")
+    found = {r.id: r.place_id for r in geo.nearest_place(points, spark.createDataFrame(places, PLACE_SCHEMA)).collect()}
+    assert found == _brute(events, places)
