@@ -7,7 +7,7 @@ parsed lines; none gathers a group's rows into one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismart.functions.timestamps import parse_iso_timestamp, utc_date
@@ -174,3 +174,31 @@ def load_audit(requests: DataFrame, lines: DataFrame, staging: DataFrame) -> Dat
         F.lit(None).cast("long").alias("bytes"),
     )
     return landing.unionByName(staged)
+
+
+def event_revision_history(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per event id and ``updated``: the version and the span of time in which it held.
+
+    Reads every successful fetch, replaced files too, except files whose header
+    lacks a required column. Lines without an id or a valid ``updated`` are left
+    out. Of several lines of one version the one fetched last counts (then the
+    larger fetch_id, then line_no). ``valid_to`` is the next version's
+    ``updated``, NULL for the newest. Refetches of unchanged events are folded
+    in a partial aggregate, so only real versions are numbered.
+    """
+    parsed = parse_fetches(successful_fetches(requests), lines).where("header_complete")
+    typed = parsed.select("requested_at", "fetch_id", "line_no", *typed_columns(parsed))
+    values = [c for c in STAGING_COLUMNS if c not in ("id", "updated")]
+    latest = F.max_by(F.struct(*values), F.struct("requested_at", "fetch_id", "line_no"))
+    versions = (
+        typed.where(F.col("id").isNotNull() & F.col("updated").isNotNull())
+        .groupBy("id", "updated")
+        .agg(latest.alias("_values"))
+    )
+    in_order = Window.partitionBy("id").orderBy("updated")
+    return versions.select(
+        "id", "updated",
+        F.row_number().over(in_order).alias("version"),
+        F.lead("updated").over(in_order).alias("valid_to"),
+        "_values.*",
+    )

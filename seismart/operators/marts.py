@@ -11,7 +11,7 @@ only re-group that aggregate, whose size is bounded by days x places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -101,3 +101,34 @@ def mart_reconciliation(all_count: DataFrame, country_count: DataFrame, region_c
         "date", "all_count", "country_sum", "region_sum", "top_count",
         F.coalesce(ok, F.lit(False)).alias("ok"),
     )
+
+
+def periods_of(day: Column) -> Column:
+    """The week (from Monday) and the calendar month of a day, as structs (period, date of its first day)."""
+    return F.array(*[
+        F.struct(F.lit(period).alias("period"), F.date_format(F.date_trunc(period, day), "yyyy-MM-dd").alias("date"))
+        for period in ("week", "month")
+    ])
+
+
+def period_marts(counts: DataFrame) -> DataFrame:
+    """The three marts by week and month, from the counts of ``place_day_counts`` per period.
+
+    ``counts``: period, date, region, country, n. The busiest region is that of
+    the whole period, also when it led on no single day; ties go to the name
+    first in code-point order.
+    """
+    key = ["period", "date"]
+    total = F.sum("n").cast("long").alias("earthquakes_count")
+    regions = counts.groupBy(*key, "region").agg(total)
+    busiest = F.min(F.struct((-F.col("earthquakes_count")).alias("_order"), "region", "earthquakes_count")).alias("top")
+    none = F.lit(None).cast("string")
+    parts = [
+        counts.groupBy(*key).agg(total).select("*", F.lit("all_count").alias("mart"), none.alias("country"), none.alias("region")),
+        counts.groupBy(*key, "country").agg(total).select("*", F.lit("country_count").alias("mart"), none.alias("region")),
+        regions.groupBy(*key).agg(busiest).select(
+            *key, "top.region", "top.earthquakes_count", F.lit("region_count").alias("mart"), none.alias("country")
+        ),
+    ]
+    columns = [*key, "mart", "country", "region", "earthquakes_count"]
+    return parts[0].select(columns).unionByName(parts[1].select(columns)).unionByName(parts[2].select(columns))

@@ -9,12 +9,16 @@ line yields an array of violation structs that is exploded once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismart.functions.numbers import is_decimal
 from seismart.functions.timestamps import parse_iso_timestamp, utc_date
 from seismart.schemas import (
+    CORE_LENGTH_LIMITS,
+    CORE_NULLABLE_COLUMNS,
     LENGTH_LIMITS,
     NUMERIC_COLUMNS,
     REQUIRED_COLUMNS,
@@ -144,3 +148,27 @@ def header_violations(headers: DataFrame) -> DataFrame:
         F.lit("header").alias("rule"),
         F.explode("missing_columns").alias("column_name"),
     )
+
+
+def core_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every value of the core tables that their declarations would refuse.
+
+    ``tables`` maps core table names to their rows. Columns: table_name,
+    row_key (the row's id, in the fact table its time_id), column_name,
+    event_date, rule ('null' or 'length'). A report only: no row is removed.
+    Empty text and NaN are values, and lengths count characters untrimmed.
+    """
+    found = []
+    for name, rows in tables.items():
+        nulls = [_violation("null", c, F.col(c).isNull(), F.lit(None)) for c in rows.columns if c not in CORE_NULLABLE_COLUMNS]
+        lengths = [
+            _violation("length", c, F.char_length(c) > limit, F.char_length(c)) for c, limit in CORE_LENGTH_LIMITS[name].items()
+        ]
+        key = "time_id" if name == "fact_earthquakes" else "id"
+        broken = F.filter(F.array(*nulls, *lengths), lambda v: v.isNotNull())
+        found.append(
+            rows.select(F.col(key).alias("row_key"), "event_date", F.explode(broken).alias("v")).select(
+                F.lit(name).alias("table_name"), "row_key", "v.column_name", "event_date", "v.rule"
+            )
+        )
+    return reduce(DataFrame.unionByName, found)

@@ -122,6 +122,38 @@ def publish_marts(
     return todo
 
 
+def publish_history(warehouse: Warehouse, days: Iterable | None = None) -> list:
+    """Bring the weekly and monthly marts up to date; returns the (period, date) pairs written.
+
+    Takes the periods of ``days``, or else those whose total differs from the
+    sum of their published days, so a rerun writes nothing. Regions and
+    countries come from dim_location, since the daily mart only keeps each
+    day's busiest region.
+    """
+    published = warehouse.read("all_count")
+    dated = published.select("event_date", "earthquakes_count", F.explode(marts.periods_of(F.col("event_date"))).alias("p"))
+    if days is None:
+        stored = warehouse.history().where(F.col("mart") == "all_count").select("period", "date", F.col("earthquakes_count").alias("_stored"))
+        sums = dated.groupBy("p.period", "p.date").agg(F.sum("earthquakes_count").alias("_sum"))
+        stale = sums.join(stored, ["period", "date"], "left").where(~F.col("_sum").eqNullSafe(F.col("_stored"))).select("period", "date")
+    else:
+        stale = dated.where(F.col("event_date").isin(list(days))).select("p.*").distinct()
+    # One row per week and month of the calendar.
+    stale = materialize(stale)
+    held = published.select("event_date").distinct()
+    counts = (
+        warehouse.read("dim_location").groupBy("event_date", "region", "country").agg(F.count("*").alias("n"))
+        .join(F.broadcast(held), "event_date", "left_semi")
+        .select("region", "country", "n", F.explode(marts.periods_of(F.col("event_date"))).alias("p"))
+        .select("p.*", "region", "country", "n")
+        .join(F.broadcast(stale), ["period", "date"], "left_semi")
+    )
+    written = sorted((r[0], r[1]) for r in stale.collect())
+    if written:
+        warehouse.write_history(marts.period_marts(counts))
+    return written
+
+
 def read_marts(warehouse: Warehouse, days: list | None = None) -> DataFrame:
     """mart, date, country, region, earthquakes_count of the published marts."""
     def pick(table: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from seismart.operators.days import with_event_date
+from seismart.session import materialize
 from seismart.schemas import (
     ALL_COUNT_SCHEMA,
     COUNTRY_COUNT_SCHEMA,
@@ -53,10 +54,17 @@ TABLES = {
 
 REJECTED_SCHEMA = "fetch_id long, line_no int, id string, rule string, column_name string, feed_date date"
 
+QUARANTINE_SCHEMA = "object_key string, fetch_id long, line_no int, line string, faults array<string>, feed_date date"
+HISTORY_SCHEMA = "mart string, country string, region string, earthquakes_count long, period string, date string"
+
 CORE_TABLES = ("dim_location", "dim_magnitude", "fact_earthquakes", "dim_time")
 MART_TABLES = ("country_count", "region_count", "all_count")
 
 
+def _overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
 class Warehouse:
     """Paths, reads and day-partition writes of the warehouse tables under ``root``."""
 
@@ -75,13 +83,15 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table's rows; an empty frame of the right schema before its first write."""
         schema = self.schema(table)
+        return self._read_or_empty(self.path(table), schema).select(*schema.fieldNames())
+
+    def _read_or_empty(self, path: str, schema: StructType | str) -> DataFrame:
         try:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
             return self.spark.createDataFrame([], schema)
-        return df.select(*schema.fieldNames())
 
     def staging(self, days: list | None = None) -> DataFrame:
         """Staging as seen by every layer: the seed table plus the days loaded here.
@@ -108,28 +118,40 @@ class Warehouse:
 
     def write_days(self, df: DataFrame, table: str) -> None:
         """Replace the event_date partitions present in ``df``; other days stay untouched."""
-        columns = self.schema(table).fieldNames()
-        (
-            df.select(*columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date")
-            .parquet(self.path(table))
-        )
+        _overwrite_partitions(df.select(*self.schema(table).fieldNames()), self.path(table), "event_date")
 
     def write_rejected(self, violations: DataFrame) -> None:
         """Replace the report of the feed days present in ``violations``."""
-        (
-            violations.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed_date")
-            .parquet(f"{self.root}/pdl/rejected_days")
-        )
+        _overwrite_partitions(violations, f"{self.root}/pdl/rejected_days", "feed_date")
 
     def rejected(self) -> DataFrame:
         """fetch_id, line_no, id, rule, column_name, feed_date: why days did not load, as of their last attempt."""
         return self.spark.read.schema(REJECTED_SCHEMA).parquet(f"{self.root}/pdl/rejected_days")
 
+    def write_quarantine(self, lines: DataFrame, days: list) -> None:
+        """Replace the quarantine of ``days`` with ``lines``; days without lines leave it."""
+        path = f"{self.root}/pdl/quarantined_lines"
+        held = {r[0] for r in self.quarantine().where(F.col("feed_date").isin(days)).select("feed_date").distinct().collect()}
+        lines = materialize(lines)
+        _overwrite_partitions(lines, path, "feed_date")
+        gone = held - {r[0] for r in lines.select("feed_date").distinct().collect()}
+        for day in sorted(gone):
+            lines.drop("feed_date").limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/feed_date={day}")
+
+    def quarantine(self) -> DataFrame:
+        """feed_date, object_key, fetch_id, line_no, line, faults: raw lines of the rejected days."""
+        rows = self._read_or_empty(f"{self.root}/pdl/quarantined_lines", QUARANTINE_SCHEMA)
+        return rows.select("feed_date", "object_key", "fetch_id", "line_no", "line", "faults")
+
+    def write_history(self, rows: DataFrame) -> None:
+        """Replace the periods present in ``rows``; other weeks and months stay untouched."""
+        _overwrite_partitions(rows, f"{self.root}/dm/mart_history", "period", "date")
+
+    def history(self) -> DataFrame:
+        """period, date, mart, country, region, earthquakes_count: the marts by week and month."""
+        rows = self._read_or_empty(f"{self.root}/dm/mart_history", HISTORY_SCHEMA)
+        return rows.select("period", "date", "mart", "country", "region", "earthquakes_count")
+
     def clear_days(self, days: list) -> None:
         """Empty the given days in every table: first those that mark a day as done, staging last."""
         others = [t for t in (*CORE_TABLES, *MART_TABLES) if t not in ("all_count", "dim_time")]

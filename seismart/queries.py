@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seismart.functions.timestamps import day_key
 from seismart.operators import days as day_ops
-from seismart.operators import feed_audit, geo, marts, quality, star
+from seismart.operators import aftershocks, feed_audit, geo, marts, proximity, quality, star
 from seismart.plans import core, jobs
 from seismart.plans.ingest import IngestPlan, ingest
 from seismart.plans.warehouse import Warehouse
@@ -202,6 +202,12 @@ def ignored_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.ignored_revisions(t.requests, t.lines, t.staged)
 
 
+def event_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every event that any fetch returned, with the span in which it held."""
+    t = Tables(spark, tables_dir)
+    return feed_audit.event_revision_history(t.requests, t.lines)
+
+
 # ---------------------------------------------------------------- star schema
 
 def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,6 +252,23 @@ def located_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.located_events(frames["fact_earthquakes"], frames["dim_location"], frames["dim_time"])
 
 
+def core_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values of a freshly built star schema that its declared tables would refuse."""
+    t = Tables(spark, tables_dir)
+    return quality.core_violations(core.star_frames(day_ops.with_event_date(t.staged), t.places))
+
+
+def quakes_near_places(spark: SparkSession, tables_dir: str, radius_km: float = 100.0) -> DataFrame:
+    """Per gazetteer place the earthquakes within ``radius_km``: how many, the strongest, the latest."""
+    t = Tables(spark, tables_dir)
+    return proximity.events_near_places(t.staged, t.places, radius_km)
+
+
+def aftershock_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged event with its mainshock; a mainshock names itself."""
+    return aftershocks.mainshocks(Tables(spark, tables_dir).staged)
+
+
 # ---------------------------------------------------------------- marts
 
 def daily_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,8 +309,26 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def mart_history_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the daily marts in a new warehouse and roll them up to weeks and months."""
+    t = Tables(spark, tables_dir)
+    wh = t.warehouse("history")
+    core.build_star(wh, t.places)
+    core.publish_marts(wh)
+    core.publish_history(wh)
+    return wh.history()
+
+
 # ---------------------------------------------------------------- jobs
 
+def quarantine_rejected_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the load and return the raw lines of the days it rejected, each with its faults."""
+    t = Tables(spark, tables_dir)
+    wh = t.warehouse("quarantine")
+    ingest(wh, t.requests, t.lines)
+    return wh.quarantine()
+
+
 def ingest_feed_to_staging(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
     """Load the pending, complete and valid feed days into a new staging table; returns the loaded rows."""
     t = Tables(spark, tables_dir)

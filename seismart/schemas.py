@@ -154,6 +154,9 @@ REGION_COUNT_SCHEMA = _fields([
     ("date", _S, False), ("region", _S, False), ("earthquakes_count", _L, False),
 ])
 
+# Core columns that may be NULL.
+CORE_NULLABLE_COLUMNS = ("mag_error", "mag_source", "nst", "gap", "dmin", "rms")
+
 # Declared text lengths of the core and mart tables, by table.
 CORE_LENGTH_LIMITS = {
     "dim_time": {"day_of_week": 10},

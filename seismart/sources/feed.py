@@ -104,8 +104,8 @@ def _field(pos_col: str) -> Column:
 def parse_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     """Every data line of the given fetches as the 22 staging columns, as text.
 
-    Columns: fetch_id, line_no, object_key, feed_date, requested_at, then the
-    staging columns in table order. Empty fields and missing-value tokens are
+    Columns: fetch_id, line_no, object_key, feed_date, requested_at,
+    header_complete (of the line's file), then the staging columns in table order. Empty fields and missing-value tokens are
     NULL, a column absent from the header is NULL, and all other text is
     verbatim. Repeated lines all stay.
     """
@@ -121,6 +121,7 @@ def parse_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
         "object_key",
         "feed_date",
         "requested_at",
+        "header_complete",
         *[_field(_position_column(c)).alias(staging_name(c)) for c in _feed_in_staging_order()],
     )
 
