@@ -736,3 +736,101 @@ FROM diffs GROUP BY id, event_date
 )
 
 BY_QUERY["ignored_revisions"] = IGNORED_REVISIONS
+
+# Versions of every event over all successful fetches with a complete header.
+EVENT_REVISION_HISTORY = (
+    "WITH " + _ALL_FETCHES_CTE
+    + """,
+whole AS (
+    SELECT fetch_id, fields AS header FROM ok_split
+    WHERE line_no = 0 AND list_has_all(fields, """ + _FEED_NAMES_SQL + """)
+),
+texts AS (
+    SELECT requested_at, fetch_id, line_no, """
+    + ", ".join(f"{_field_sql(feed_name(c))} AS {c}" for c in STAGING_COLUMNS) + """
+    FROM ok_split JOIN whole USING (fetch_id) WHERE line_no >= 1
+),
+typed AS (
+    SELECT requested_at, fetch_id, line_no, """ + ", ".join(_typed_sql(c) for c in STAGING_COLUMNS) + """ FROM texts
+),
+versions AS (
+    SELECT * FROM typed WHERE id IS NOT NULL AND updated IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, updated ORDER BY requested_at DESC, fetch_id DESC, line_no DESC) = 1
+)
+SELECT * EXCLUDE (requested_at, fetch_id, line_no),
+       row_number() OVER (PARTITION BY id ORDER BY updated) AS version,
+       lead(updated) OVER (PARTITION BY id ORDER BY updated) AS valid_to
+FROM versions
+"""
+)
+
+QUARANTINE_REJECTED_DAYS = (
+    "WITH " + _PENDING_CTE
+    + """,
+rejected AS (
+    SELECT DISTINCT feed_date FROM violations
+    WHERE feed_date IN (SELECT day FROM landed_days) AND feed_date IN (SELECT feed_date FROM pbatch)
+),
+kept AS (
+    SELECT feed_date, object_key, fetch_id, line_no FROM pbatch
+    UNION SELECT feed_date, object_key, fetch_id, 0 FROM landed
+),
+faults AS (
+    SELECT fetch_id, line_no, list_sort(list(DISTINCT rule || ':' || column_name)) AS faults
+    FROM violations GROUP BY fetch_id, line_no
+)
+SELECT k.*, l.line, coalesce(f.faults, []) AS faults
+FROM kept k JOIN feed_lines l USING (fetch_id, line_no) LEFT JOIN faults f USING (fetch_id, line_no)
+WHERE k.feed_date IN (SELECT feed_date FROM rejected)
+"""
+)
+
+MART_HISTORY_BY_WEEK = (
+    "WITH " + _NEAREST_CTE
+    + """,
+dated AS (
+    SELECT p.period, strftime(date_trunc(p.period, CAST(date AS DATE)), '%Y-%m-%d') AS date, region, country
+    FROM located, (VALUES ('week'), ('month')) p(period)
+),
+regions AS (SELECT period, date, region, count(*) AS n FROM dated GROUP BY ALL)
+SELECT period, date, 'all_count' AS mart, CAST(NULL AS VARCHAR) AS country, CAST(NULL AS VARCHAR) AS region,
+       count(*) AS earthquakes_count
+FROM dated GROUP BY period, date
+UNION ALL
+SELECT period, date, 'country_count', country, NULL, count(*) FROM dated GROUP BY period, date, country
+UNION ALL
+SELECT period, date, 'region_count', NULL, region, n FROM regions
+QUALIFY row_number() OVER (PARTITION BY period, date ORDER BY n DESC, region COLLATE "binary") = 1
+"""
+)
+
+# Every place against every event.
+QUAKES_NEAR_PLACES = """
+WITH spots AS (
+    SELECT place_id, radians(lat) AS a, radians(lon) AS b FROM places
+    WHERE NOT isnan(lat) AND NOT isnan(lon) AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+),
+events AS (
+    SELECT id, mag, time, radians(latitude) AS a, radians(longitude) AS b FROM staged_quakes
+    WHERE NOT isnan(latitude) AND NOT isnan(longitude)
+      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+near AS (
+    SELECT place_id, id, mag, time FROM spots s, events e
+    WHERE 2 * 6371 * asin(sqrt(least(1, sin((s.a - e.a) / 2) ** 2 + cos(s.a) * cos(e.a) * sin((s.b - e.b) / 2) ** 2))) <= 100
+),
+totals AS (SELECT place_id, count(*) AS n, max(time) AS last_time FROM near GROUP BY place_id),
+strongest AS (
+    SELECT place_id, id, mag FROM near WHERE NOT isnan(mag)
+    QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY mag DESC, time DESC, id COLLATE "binary") = 1
+)
+SELECT place_id, coalesce(n, 0) AS earthquakes_count, id AS strongest_id, mag AS strongest_mag, last_time
+FROM spots LEFT JOIN totals USING (place_id) LEFT JOIN strongest USING (place_id)
+"""
+
+BY_QUERY.update({
+    "event_revision_history": EVENT_REVISION_HISTORY,
+    "quarantine_rejected_days": QUARANTINE_REJECTED_DAYS,
+    "mart_history_by_week": MART_HISTORY_BY_WEEK,
+    "quakes_near_places": QUAKES_NEAR_PLACES,
+})

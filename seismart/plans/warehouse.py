@@ -8,7 +8,7 @@ directories and a day is rewritten by dynamic partition overwrite.
 
 A warehouse can sit on top of an existing staging table (``seed_staging``),
 such as the history loaded before this warehouse existed; staging then reads
-as the seed plus the days loaded here.
+as the seed plus the days loaded here; a day loaded here replaces the seed's.
 """
 
 from __future__ import annotations
@@ -59,6 +59,8 @@ HISTORY_SCHEMA = "mart string, country string, region string, earthquakes_count
 
 CORE_TABLES = ("dim_location", "dim_magnitude", "fact_earthquakes", "dim_time")
 MART_TABLES = ("country_count", "region_count", "all_count")
+# A day counts as built while dim_time holds it and as published while all_count does.
+DONE_MARKS = ("all_count", "dim_time")
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
@@ -114,6 +116,8 @@ class Warehouse:
         seed = with_event_date(seed)
         if days is not None:
             seed = seed.where(F.col("event_date").isin(days))
+        replaced = F.broadcast(self.days("raw_earthquakes").withColumnRenamed("day", "event_date"))
+        seed = seed.join(replaced, "event_date", "left_anti")
         return seed.select(*STAGING_TABLE_SCHEMA.fieldNames()).unionByName(loaded)
 
     def write_days(self, df: DataFrame, table: str) -> None:
@@ -152,10 +156,10 @@ class Warehouse:
         rows = self._read_or_empty(f"{self.root}/dm/mart_history", HISTORY_SCHEMA)
         return rows.select("period", "date", "mart", "country", "region", "earthquakes_count")
 
-    def clear_days(self, days: list) -> None:
-        """Empty the given days in every table: first those that mark a day as done, staging last."""
-        others = [t for t in (*CORE_TABLES, *MART_TABLES) if t not in ("all_count", "dim_time")]
-        for table in ("all_count", "dim_time", *others, "raw_earthquakes"):
+    def clear_days(self, days: list, tables: tuple[str, ...] | None = None) -> None:
+        """Empty the given days in ``tables``, by default in all: first those that mark a day as done, staging last."""
+        others = [t for t in (*CORE_TABLES, *MART_TABLES) if t not in DONE_MARKS]
+        for table in tables or (*DONE_MARKS, *others, "raw_earthquakes"):
             held = {r[0] for r in self.days(table).where(F.col("day").isin(days)).collect()}
             empty = self.spark.createDataFrame([], StructType([f for f in self.schema(table).fields if f.name != "event_date"]))
             for day in sorted(held):

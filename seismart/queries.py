@@ -19,6 +19,7 @@ from seismart.operators import days as day_ops
 from seismart.operators import aftershocks, feed_audit, geo, marts, proximity, quality, star
 from seismart.plans import core, jobs
 from seismart.plans.ingest import IngestPlan, ingest
+from seismart.plans.restate import restate
 from seismart.plans.warehouse import Warehouse
 from seismart.schemas import STAGING_COLUMNS
 from seismart.session import configure, fresh_dir, materialize, spread
@@ -335,6 +336,14 @@ def ingest_feed_to_staging(spark: SparkSession, tables_dir: str, days=None) -> D
     return ingest(t.warehouse("ingest"), t.requests, t.lines, days)
 
 
+def restate_feed_days(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
+    """Load feed days anew (by default all) over what is staged, in every layer; returns the whole staging table."""
+    t = Tables(spark, tables_dir)
+    wh = t.warehouse("restate")
+    restate(wh, t.requests, t.lines, t.places, days)
+    return wh.staging().select(*STAGING_COLUMNS, "event_date")
+
+
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the star schema of all staged days in a new warehouse; returns the fact table."""
     t = Tables(spark, tables_dir)
