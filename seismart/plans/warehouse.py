@@ -14,6 +14,7 @@ as the seed plus the days loaded here; a day loaded here replaces the seed's.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ from seismart.operators.days import with_event_date
 from seismart.session import materialize
 from seismart.schemas import (
     ALL_COUNT_SCHEMA,
+    CORE_LENGTH_LIMITS,
     COUNTRY_COUNT_SCHEMA,
     DIM_LOCATION_SCHEMA,
     DIM_MAGNITUDE_SCHEMA,
     DIM_TIME_SCHEMA,
     FACT_SCHEMA,
+    LENGTH_LIMITS,
     REGION_COUNT_SCHEMA,
     STAGING_TABLE_SCHEMA,
 )
@@ -166,30 +169,37 @@ class Warehouse:
                 empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(table)}/event_date={day}")
 
     def declare(self, database_prefix: str = "") -> DataFrame:
-        """Register the eight tables in the catalog under databases pdl, cl and dm.
+        """Register the eight tables in the catalog under databases pdl, cl and dm, with the days they hold.
 
-        Returns one row per declared column: layer, table_name, column_name,
-        data_type, nullable, max_length.
+        Declares types, NOT NULL and text lengths. Returns one row per column:
+        layer, table_name, column_name, data_type, nullable, max_length, and of
+        the rows held row_count, null_count and longest (characters of the
+        longest text). A table already declared for another warehouse is an
+        error; give each warehouse its own prefix.
         """
-        from seismart.schemas import CORE_LENGTH_LIMITS, LENGTH_LIMITS
-
-        rows = []
+        found = []
         for table, (layer, schema) in TABLES.items():
-            database = f"{database_prefix}{layer}"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {database}.{table} ({cols}) USING parquet "
-                f"PARTITIONED BY (event_date) LOCATION '{self.path(table)}'"
-            )
-            limits = LENGTH_LIMITS if table == "raw_earthquakes" else CORE_LENGTH_LIMITS.get(table, {})
-            for f in schema.fields:
-                rows.append((layer, table, f.name, f.dataType.simpleString(), f.nullable, limits.get(f.name)))
-        return self.spark.createDataFrame(
-            rows,
-            "layer string, table_name string, column_name string, data_type string, "
-            "nullable boolean, max_length int",
-        )
+            limits = LENGTH_LIMITS if table == "raw_earthquakes" else CORE_LENGTH_LIMITS[table]
+            types = {f.name: f"varchar({limits[f.name]})" if f.name in limits else f.dataType.simpleString() for f in schema}
+            columns = ", ".join(f"`{f.name}` {types[f.name]}{'' if f.nullable else ' NOT NULL'}" for f in schema)
+            name = f"`{database_prefix}{layer}`.{table}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}{layer}`")
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (event_date) LOCATION '{self.path(table)}'")
+            self.spark.sql(f"MSCK REPAIR TABLE {name}")
+
+            # One pass over the table; its single row of measures is then turned into a row per column.
+            measures = [
+                F.struct(
+                    F.lit(f.name).alias("column_name"), F.lit(types[f.name]).alias("data_type"), F.lit(f.nullable).alias("nullable"),
+                    F.lit(limits.get(f.name)).cast("int").alias("max_length"), F.count("*").alias("row_count"),
+                    F.count(F.when(F.col(f.name).isNull(), 1)).alias("null_count"),
+                    (F.max(F.char_length(f.name)) if f.name in limits else F.lit(None).cast("int")).alias("longest"),
+                )
+                for f in schema
+            ]
+            rows = self.spark.table(name).agg(F.array(*measures).alias("columns"))
+            found.append(rows.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.inline("columns")))
+        return reduce(DataFrame.unionByName, found)
 
     def days(self, table: str) -> DataFrame:
         """day: the event_date partitions holding rows."""

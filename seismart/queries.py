@@ -403,9 +403,13 @@ def backfill_all_layers(spark: SparkSession, tables_dir: str, start=None) -> Dat
 
 
 def declare_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declare the eight warehouse tables in the catalog; returns their column declarations."""
+    """Fill every layer of a new warehouse, declare its tables and return each column with what it holds."""
     t = Tables(spark, tables_dir)
-    return t.warehouse("declare").declare()
+    wh = t.warehouse("declare")
+    ingest(wh, t.requests, t.lines)
+    core.build_star(wh, t.places)
+    core.publish_marts(wh)
+    return wh.declare(wh.root.rsplit("/", 1)[-1].replace("-", "_") + "_")
 
 
 # ---------------------------------------------------------------- streams and databases

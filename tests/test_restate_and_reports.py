@@ -148,3 +148,17 @@ def test_core_rows_are_checked_against_their_declarations(spark):
         ("dim_location", "region", 1, 2, "length"),
         ("dim_location", "region", 2, 1, "length"),
     }
+
+
+def test_declared_tables_show_the_warehouse(spark, scratch_dir):
+    requests, lines = _feed(spark, [(1, 200, [("a", {}), ("b", {})])])
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    ingest(wh, requests, lines)
+    core.build_star(wh, _places(spark))
+    core.publish_marts(wh)
+    columns = {(r.table_name, r.column_name): r for r in wh.declare("declared_").collect()}
+    assert len({table for table, _ in columns}) == 8
+    place = columns["raw_earthquakes", "place"]
+    assert (place.data_type, place.nullable, place.row_count, place.longest) == ("varchar(100)", False, 2, len("1 km N of A"))
+    assert columns["raw_earthquakes", "nst"].null_count == 2
+    assert spark.table("declared_dm.all_count").collect()[0].earthquakes_count == 2
