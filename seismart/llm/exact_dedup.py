@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismart.llm.rows import drop_ids
+from seismart.llm.rows import keep_chosen, row_mark
 from seismart.session import broadcast_if_at_most, materialize
 
 #: Up to so many repeated hashes (about 60 bytes each) are broadcast to the texts; beyond, the texts are shuffled.
@@ -58,5 +58,12 @@ def duplicate_groups(
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text no row with a larger id repeats."""
-    return drop_ids(docs, duplicate_groups(docs, id_col, text_col).where("NOT kept"), id_col)
+    """The rows of ``docs`` that stay: one of each group of equal texts, the one with the largest id.
+
+    Rows are told apart by id and text, so a row stays if only another row of
+    its id is a copy. Of rows that repeat both, one stays, and a row without an
+    id stays only if no copy has one.
+    """
+    found = duplicate_groups(docs, id_col, text_col)
+    chosen = found.select(row_mark(F.col("id"), F.col("text_sha256")).alias("mark"), F.col("kept").alias("chosen"))
+    return keep_chosen(docs, row_mark(F.col(id_col), F.sha2(normalised(F.col(text_col)), 256)), chosen)

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from seismart.session import broadcast_if_at_most, materialize
 
-#: Up to so many ids are sent to every executor, about 20 MB.
-BROADCAST_IDS = 1_000_000
+#: Up to so many marks of rows are sent to every executor, about 30 MB.
+BROADCAST_MARKS = 300_000
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str, as_bytes: bool = False) -> DataFrame:
@@ -22,15 +22,32 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str, as_bytes: bool = Fa
     return docs.select(F.col(id_col).alias("id"), text.alias("text"))
 
 
-def whole_rows(docs: DataFrame) -> DataFrame:
-    """Each row as a struct ``row``, so that new columns cannot clash with its own."""
-    return docs.select(F.struct("*").alias("row"))
+def whole_rows(docs: DataFrame, mark: Column | None = None) -> DataFrame:
+    """Each row as a struct ``row``, so that new columns cannot clash with its own; with ``mark`` beside it, if given."""
+    return docs.select(F.struct("*").alias("row"), *([] if mark is None else [mark.alias("mark")]))
 
 
-def drop_ids(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """The rows of ``docs`` whose id is not in ``dropped``; texts are not shuffled while that list is small."""
-    dropped = materialize(dropped.select(F.col("id").alias(id_col)))
-    return docs.join(broadcast_if_at_most(dropped, dropped.count(), BROADCAST_IDS), id_col, "left_anti").select(docs.columns)
+def row_mark(id_col: Column, text: Column) -> Column:
+    """What tells rows apart where ids repeat or are null: the id with a hash of the text. Rows without an id sort last."""
+    return F.struct(id_col.isNull().alias("no_id"), id_col.alias("id"), F.xxhash64(text).alias("text_hash"))
+
+
+def keep_chosen(docs: DataFrame, mark: Column, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``mark`` is chosen in ``found`` (mark, chosen); of rows with one mark a single one stays.
+
+    Only marks that change something are looked up, so texts are not shuffled
+    while those are few.
+    """
+    marks = found.groupBy("mark").agg(F.max("chosen").alias("chosen"), F.count("*").alias("n")).where("n > 1 OR NOT chosen")
+    marks = materialize(marks.select("mark.*", "chosen"))
+    listed = broadcast_if_at_most(marks, marks.count(), BROADCAST_MARKS)
+    rows = whole_rows(docs, mark)
+    same = [F.col(f"mark.{c}").eqNullSafe(marks[c]) for c in ("id", "text_hash")]
+    met = rows.join(listed, same, "left")
+    kept = met.where("chosen IS NULL").select("row.*")
+    if marks.where("chosen").isEmpty():
+        return kept
+    return kept.union(met.where("chosen").groupBy("mark").agg(F.first("row").alias("row")).select("row.*"))
 
 
 def map_texts(rows: DataFrame, schema: str, per_batch: Callable[[], Callable[[list], dict[str, pa.Array]]], text_in_row: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismart.llm.components import connected_components
-from seismart.llm.rows import drop_ids, id_and_text, map_texts
+from seismart.llm.rows import id_and_text, keep_chosen, map_texts, row_mark
 from seismart.session import materialize
 
 BITS = 64
@@ -56,13 +56,13 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
     return int(bits.view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """One row (id, fingerprint) for each row of ``docs``."""
+def fingerprints(rows: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """``rows`` with a ``fingerprint`` in place of their binary column ``text``."""
 
     def per_task():
         return lambda texts: {"fingerprint": pa.array([fingerprint(t, shingle_words) for t in texts], pa.int64())}
 
-    return map_texts(id_and_text(docs, id_col, text_col, as_bytes=True), "fingerprint bigint", per_task)
+    return map_texts(rows, "fingerprint bigint", per_task)
 
 
 def _flips(most: int) -> list[tuple[int, int]]:
@@ -93,6 +93,19 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return met.where((F.col("fingerprint") != F.col("other")) & (distance <= max_bits)).select("fingerprint", "other").distinct()
 
 
+def _with_first(prints: DataFrame, name: str, max_bits: int) -> DataFrame:
+    """``prints`` with ``first``, the least value of column ``name`` in each row's component."""
+    prints = materialize(prints)
+    own = prints.groupBy("fingerprint").agg(F.min(name).alias("own_first"))
+    links = similar_fingerprints(prints, max_bits)
+    roots = materialize(connected_components(links)).withColumnRenamed("node", "fingerprint")
+    linked = own.join(roots, "fingerprint")
+    least = linked.groupBy("root").agg(F.min("own_first").alias("first"))
+    found = linked.join(least, "root").select("fingerprint", "first")
+    first = own.join(found, "fingerprint", "left").select("fingerprint", F.coalesce("first", "own_first").alias("first"))
+    return prints.join(first, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """One row (id, fingerprint, component_id) for each row of ``docs``.
 
@@ -103,20 +116,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fingerprint, which is null only if no row in it has an id. An empty table
     gives an empty result.
     """
-    prints = materialize(fingerprints(docs, id_col, text_col, shingle_words))
-    first = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    links = similar_fingerprints(prints, max_bits)
-    roots = materialize(connected_components(links)).withColumnRenamed("node", "fingerprint")
-    linked = first.join(roots, "fingerprint")
-    least = linked.groupBy("root").agg(F.min("first_id").alias("least_id"))
-    found = linked.join(least, "root").select("fingerprint", "least_id")
-    component = first.join(found, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least_id", "first_id").alias("component_id")
-    )
-    return prints.join(component, "fingerprint").select("id", "fingerprint", "component_id")
+    prints = fingerprints(id_and_text(docs, id_col, text_col, as_bytes=True), shingle_words)
+    return _with_first(prints, "id", max_bits).select("id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each component the row with the smallest id stays."""
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    return drop_ids(docs, found.where("id > component_id"), id_col)
+    """The rows of ``docs`` without near duplicates: of each component one row with the smallest id stays.
+
+    Rows are told apart by id and text, so a row stays if only another row of
+    its id has a near duplicate. A row without an id stays only if no row of
+    its component has one.
+    """
+    text = F.col(text_col).cast("binary")
+    mark = row_mark(F.col(id_col), text)
+    prints = fingerprints(docs.select(mark.alias("mark"), text.alias("text")), shingle_words)
+    chosen = _with_first(prints, "mark", max_bits).select("mark", (F.col("mark") == F.col("first")).alias("chosen"))
+    return keep_chosen(docs, mark, chosen)

@@ -89,6 +89,18 @@ def test_exact_copies_even_if_hashes_collide(odd, content_hash):
     assert exact_dedup.drop_copies(odd).columns == odd.columns
 
 
+def test_dropping_copies_tells_rows_of_one_id_apart(spark):
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(words(rng, 60)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a.upper()), (3, c), (3, c), (3, c), (None, b), (None, d), (None, d), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "x", 0) for i, t in rows], "doc_id long, text string, row string, mark int")
+    for keep, of_a, of_none in ((exact_dedup.drop_copies, (2, a.upper()), (5, "")), (simhash.keep_one_of_each, (1, a), (4, None))):
+        kept = keep(docs)
+        assert kept.columns == docs.columns
+        assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([of_a, (1, b), (3, c), (None, d), of_none])
+        assert keep(docs.limit(0)).count() == 0
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     words_json, bytes_json = tokenizer_json("word_bpe_49k.json"), tokenizer_json("byte_bpe_50k.json")
