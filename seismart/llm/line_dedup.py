@@ -21,7 +21,7 @@ from seismart.llm.components import connected_components
 from seismart.session import broadcast_if_at_most, materialize
 
 MAX_EDITS = 2
-#: Shorter lines are left alone: few edits would turn one short line into another that says something else.
+#: Shorter lines repeat only where they are equal: few edits would turn one into another that says something else.
 LEAST_CHARS = 30
 #: Lines under one key that are compared at a time; larger groups are split into pairs of blocks.
 BLOCK = 1_000
@@ -85,9 +85,9 @@ def within(a: str, b: str, most: int) -> bool:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, at, line, line_id) of the lines that are long enough."""
+    """(id, at, line, line_id) of the lines that are not blank."""
     rows = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)).alias("at", "line"))
-    return rows.where(F.length("line") >= LEAST_CHARS).withColumn("line_id", F.xxhash64("line"))
+    return rows.where(F.col("line").rlike(r"(?U)\S")).withColumn("line_id", F.xxhash64("line"))
 
 
 def _keys(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -178,14 +178,14 @@ def similar_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS) -> DataFrame:
     """One row (id, n_lines, n_repeated, repeated) for each id of ``docs``.
 
-    Lines of at least LEAST_CHARS characters that are equal or linked by few
-    edits form a class; its first line, by document id and position, stays and
-    the positions of the others are listed in ``repeated``. n_lines counts the
-    lines looked at. Null and empty texts have none. Rows that repeat an id are
-    taken together.
+    Equal lines form a class, and so do lines of at least LEAST_CHARS characters
+    that are linked by few edits; its first line, by document id and position,
+    stays and the positions of the others are listed in ``repeated``. n_lines
+    counts the lines that are not blank. Null and empty texts have none. Rows
+    that repeat an id are taken together.
     """
     lines = _lines(docs, id_col, text_col)
-    links = materialize(similar_lines(lines, max_edits))
+    links = materialize(similar_lines(lines.where(F.length("line") >= LEAST_CHARS), max_edits))
     roots = connected_components(links).withColumnRenamed("node", "line_id")
     places = materialize(lines.select("id", "at", "line_id"))
     classed = places.join(roots, "line_id", "left").select("id", "at", F.coalesce("root", "line_id").alias("class"))

@@ -255,11 +255,12 @@ def test_line_classes_equal_all_pairs(spark):
             for _ in range(rng.randint(0, 2)):
                 line[rng.randrange(len(line))] = rng.choice("kq ")
         texts.append("\n".join(["short", *map("".join, chosen)]))
-    flat = [(i, at, x) for i, t in enumerate(texts) for at, x in enumerate(t.split("\n")) if len(x) >= 30]
+    flat = [(i, at, x) for i, t in enumerate(texts) for at, x in enumerate(t.split("\n"))]
     root = [*range(len(flat))]
     for a in range(len(flat)):
         for b in range(a):
-            if root[a] != root[b] and line_dedup.within(flat[a][2], flat[b][2], 2):
+            one, other = flat[a][2], flat[b][2]
+            if root[a] != root[b] and (one == other or min(len(one), len(other)) >= 30 and line_dedup.within(one, other, 2)):
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
     want = {i: [at for k, (d, at, _) in enumerate(flat) if d == i and root[k] != k] for i in range(60)}
@@ -271,6 +272,12 @@ def test_line_classes_equal_all_pairs(spark):
     assert cleaned[5].text.split("\n") == [x for at, x in enumerate(texts[5].split("\n")) if at not in want[5]]
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    texts = ["All rights reserved.\n\nChapter 1", "版权所有。\nAll rights reserved.\n \u3000\nChapter 2", "版权所有。\n\n\nAll rights reserved", "ok\nok"]
+    found = by_id(line_dedup.repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    assert [(found[i].n_lines, found[i].repeated) for i in range(4)] == [(2, []), (3, [1]), (2, [0]), (2, [1])]
+
+
 @pytest.mark.parametrize("most", [0, 1, 2, 3])
 def test_edit_distance_band_and_segment_windows(most):
     def slow(a: str, b: str) -> int:
