@@ -45,9 +45,12 @@ END = "$"
 
 
 class Lexicon:
-    """Entries with weights: ``idiot$`` is a whole word, ``idio`` any word that starts so."""
+    """Entries with weights: ``idiot$`` is a whole word, ``idio`` any word that starts so.
 
-    def __init__(self, weights: dict[str, float], known: frozenset[str] = frozenset()):
+    ``forms`` are whole words that stems stand for; they match with one edit, at their stem's weight.
+    """
+
+    def __init__(self, weights: dict[str, float], known: frozenset[str] = frozenset(), forms: frozenset[str] = frozenset()):
         self.weights, self.known = weights, known
         self.trie: dict = {}
         self.fuzzy: dict = {}
@@ -55,6 +58,9 @@ class Lexicon:
             self._add(self.trie, entry, weight)
             if entry.endswith(END) and len(entry) > FUZZY_LENGTH:
                 self._add(self.fuzzy, entry, weight)
+        for form in forms:
+            if len(form) >= FUZZY_LENGTH:
+                self._add(self.fuzzy, form + END, self._exact(form))
         self.memo: dict[str, tuple[float, bool]] = {}
 
     @staticmethod
@@ -83,7 +89,7 @@ class Lexicon:
         return node.get("whole", best)
 
     def _near(self, word: str) -> float:
-        """Weight of the best whole-word entry at one edit: the trie and the automaton advance together."""
+        """Weight of the best whole word at one edit: the trie and the automaton advance together."""
         if len(word) < FUZZY_LENGTH - 1:
             return 0.0
         exact, edited = self.fuzzy, []
@@ -133,6 +139,7 @@ class ToxicityModel:
 
     lexicon: dict[str, float] = field(default_factory=dict)
     known: frozenset[str] = frozenset()
+    forms: frozenset[str] = frozenset()
     coefficients: list[float] = field(default_factory=lambda: [0.0, 0.0, 0.0])
     intercept: float = -5.0
 
@@ -216,7 +223,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     toxic = _term_counts(rows.where("toxic = 1"), None, max(2, int(LEAST_SHARE * found[1])))
     clean = _term_counts(rows.where("toxic = 0"), frozenset(toxic), 1)
     weights = choose_lexicon(toxic, clean, found[1], found[0])
-    model = ToxicityModel(weights, _known_words(rows.where("toxic = 0"), Lexicon(weights)))
+    forms = _forms(rows, weights, found[1], found[0])
+    model = ToxicityModel(weights, _known_words(rows.where("toxic = 0"), Lexicon(weights, forms=forms)), forms)
     x = [(r.toxic, *r.features) for r in _features(rows, model).collect()]
     y, x = np.array([r[0] for r in x], float), np.array([r[1:] for r in x], float)
     # Both classes count as often as they do among all labels.
@@ -225,6 +233,24 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return model
 
 
+def _forms(rows: DataFrame, weights: dict[str, float], toxic_rows: int, clean_rows: int) -> frozenset[str]:
+    """Whole words that the lexicon's stems stand for, without those that are at least as usual in clean texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, toxic, clean = Lexicon(weights), Counter(), Counter()
+        for batch in batches:
+            for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                found = {w for w in set(_WORD.findall(text.lower())) if w + END not in weights and lexicon.find(w)[0] and not lexicon.find(w)[1]}
+                (toxic if label else clean).update(found)
+        words = [*(toxic | clean)]
+        yield pa.RecordBatch.from_pydict({
+            "word": pa.array(words, pa.string()), "toxic": pa.array([toxic[w] for w in words], pa.int64()), "clean": pa.array([clean[w] for w in words], pa.int64())
+        })
+
+    counts = rows.mapInArrow(run, "word string, toxic bigint, clean bigint").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    return frozenset(r.word for r in counts.where(F.col("toxic") * clean_rows > F.col("clean") * toxic_rows).collect())
+
+
 def _known_words(clean: DataFrame, lexicon: Lexicon) -> frozenset[str]:
     """Words of clean texts that are one edit from an entry: words of their own, not misspellings."""
 
@@ -239,7 +265,7 @@ def _features(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """``features`` of each row's text beside its other columns."""
 
     def per_task():
-        lexicon = Lexicon(model.lexicon, model.known)
+        lexicon = Lexicon(model.lexicon, model.known, model.forms)
         return lambda texts: {"features": pa.array([lexicon.features(t) for t in texts], pa.list_(pa.float64()))}
 
     return map_texts(rows, "features array<double>", per_task)
@@ -247,7 +273,7 @@ def _features(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _with_score(rows: DataFrame, model: ToxicityModel, text_in_row: str | None = None) -> DataFrame:
     def per_task():
-        lexicon = Lexicon(model.lexicon, model.known)
+        lexicon = Lexicon(model.lexicon, model.known, model.forms)
         return lambda texts: {"score": pa.array([model.score(lexicon.features(t)) for t in texts], pa.float64())}
 
     return map_texts(rows, "score double", per_task, text_in_row)

@@ -147,6 +147,18 @@ def test_toxicity_finds_misspellings_and_spares_quotation(spark):
     assert found[1004] > found[1001] and found[1002] < 0.3 and found[1003] < 0.3 and found[1001] < 0.3
 
 
+def test_toxicity_finds_misspellings_of_inflected_words(spark):
+    rng = random.Random(4)
+    insults = ["zwaddle", "zwaddles"]  # made-up insults
+    rows = [(i, " ".join([*words(rng, 60), *[insults[i // 4 % 2]] * (i % 4 == 0)]), int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert "zwaddle$" not in model.lexicon
+    lexicon = toxicity.Lexicon(model.lexicon, model.known, model.forms)
+    assert all(lexicon.find(w)[1] for w in ("zw4ddle", "zvaddles", "zwdddle", "waddles"))
+    assert lexicon.find("zwaddles")[0] > lexicon.find("zw4ddles")[0] > lexicon.find("paddles")[0] == 0
+
+
 def test_byte_pair_codec_equals_the_tokenizers_library():
     text = tokenizer_json("byte_bpe_50k.json")
     library, codec = Tokenizer.from_str(text), bpe.BytePairCodec(text)
