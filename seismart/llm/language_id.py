@@ -18,12 +18,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismart.llm.rows import bounded_sample, id_and_text, map_texts, whole_rows
+from seismart.llm.rows import id_and_text, map_texts, sample_of_each, whole_rows
 from seismart.session import materialize
 
 UNKNOWN = "und"
-#: Labelled documents used for training, chosen by a hash of their id.
-TRAINING_ROWS = 20_000
+#: Labelled documents used for training, chosen by a hash of their id, and how many of each language at least, if it has them.
+TRAINING_ROWS, LEAST_OF_EACH = 20_000, 50
 BUCKETS = 1 << 16
 CHUNK = 1 << 20
 #: Share of the languages' mean trigram distribution mixed into each, so that unseen trigrams weigh nothing.
@@ -112,13 +112,13 @@ def _trigram_counts(rows: DataFrame) -> dict[str, np.ndarray]:
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", training_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from the labelled rows of ``docs``, at most about ``training_rows`` of them.
+    """Learn from the labelled rows of ``docs``, about ``training_rows`` of them, with some of every language.
 
     Rows without a language, or whose text has no letter, are left out. The
     model of an empty table knows no language and answers ``und``.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    rows = bounded_sample(labelled, id_col, training_rows).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = sample_of_each(labelled, id_col, lang_col, training_rows, LEAST_OF_EACH).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = materialize(rows.repartition(8))
     counts = _trigram_counts(rows)
     codes = codewords(len(counts))

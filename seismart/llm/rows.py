@@ -81,6 +81,30 @@ def is_held_out(id_col: Column) -> Column:
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def sample_of_each(rows: DataFrame, id_col: str, group_col: str, most: int, least: int) -> DataFrame:
+    """About ``most`` rows, chosen by a hash of the id, with rows of every group.
+
+    Small groups stay whole and the others share the rest alike. Each gets at
+    least about ``least`` rows, even if that makes more than ``most`` in all.
+    """
+    sizes = {r[0]: r[1] for r in rows.groupBy(group_col).count().collect()}
+    left = most
+    for i, size in enumerate(sorted(sizes.values())):
+        each = left // (len(sizes) - i)
+        if size > each:
+            break
+        left -= size
+    else:
+        return rows
+    each = max(each, least)
+    steps = 1 << 50
+    limits = [F.lit(x) for group, size in sizes.items() if size > each for x in (group, steps * each // size)]
+    if not limits:
+        return rows
+    limit = F.coalesce(F.try_element_at(F.create_map(*limits), F.col(group_col)), F.lit(steps))
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(steps)) < limit)
+
+
 def bounded_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     """About ``most`` rows, chosen by a hash of the id; all rows if there are no more than that."""
     total = rows.count()

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from seismart.llm import bpe, exact_dedup, html_text, language_id, line_dedup, packing, quality, simhash, toxicity, url_filter
 from seismart.llm.queries import URL_RULES, tokenizer_json
+from seismart.llm.rows import sample_of_each
 from tests.conftest import data_root
 
 SYLLABLES = "ka lo mi ter an sho vel quin dar ro est ulm".split()
@@ -125,6 +126,15 @@ def test_languages_by_held_out_accuracy(spark, odd):
     assert len(language_id.codewords(9)) == 9 and language_id.codewords(4).shape == (4, 7)
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(i, "tzi pok wux" if i < 3 else "bra kro ulf" if i % 2 else "sel mia noe", "rare" if i < 3 else "ab"[i % 2]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(docs, training_rows=60)
+    assert model.languages == ["a", "b", "rare"] and model.predict("pok tzi")[0] == "rare"
+    sizes = {r.lang: r["count"] for r in sample_of_each(docs, "doc_id", "lang", 600, 50).groupBy("lang").count().collect()}
+    assert sizes["rare"] == 3 and 200 < sizes["a"] < 400 and 200 < sizes["b"] < 400
+
+
 def test_toxicity_finds_misspellings_and_spares_quotation(spark):
     rng = random.Random(3)
     insults = ["grumblefoot", "snotwhistle", "dunderpate"]  # made-up insults
