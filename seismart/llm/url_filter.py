@@ -1,14 +1,16 @@
 """URL filters: given allow and block rules first, then rules mined from labelled URLs.
 
 A URL is taken apart into tokens, its host's labels and its path's parts.
-FP-growth finds the token combinations that go with bad labels often enough
-and reliably enough. Those rules are looked up by their rarest token, so a URL
+FP-growth finds the token combinations that enough bad URLs have, and those
+that go with bad labels reliably become rules. Those rules are looked up by their rarest token, so a URL
 meets only rules that share one with it. Everything is DataFrame functions
 and Spark's own FP-growth.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +19,11 @@ from seismart.llm.exact_dedup import LOWER, UPPER
 from seismart.session import broadcast_if_at_most, materialize
 
 ALLOW, BLOCK = "allow", "block"
-#: A mined rule holds for at least this share of labelled URLs, and so often when its tokens occur.
-LEAST_SUPPORT, LEAST_CONFIDENCE = 0.002, 0.8
+#: A mined rule holds for at least so many bad URLs, or this share of all labelled ones if that is fewer.
+LEAST_URLS, LEAST_SUPPORT = 10, 0.002
+#: How often a URL with a rule's tokens is bad, at least.
+LEAST_CONFIDENCE = 0.8
 BROADCAST_RULES = 100_000
-_BAD = "label:bad"
 
 
 def host_of(url: Column) -> Column:
@@ -62,12 +65,19 @@ def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence:
     The anchor is the token of the rule that the fewest labelled URLs have.
     Without labelled rows, or where nothing is reliable, there are no rules.
     """
-    baskets = materialize(labelled.where("tokens IS NOT NULL").select(
-        F.when(F.col("bad"), F.array_append("tokens", F.lit(_BAD))).otherwise(F.col("tokens")).alias("items")
-    ))
-    mined = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    rules = mined.associationRules.where(F.array_contains("consequent", _BAD)).select(F.col("antecedent").alias("tokens"), "confidence")
-    rules = materialize(rules)
+    rows = materialize(labelled.where("tokens IS NOT NULL").select("tokens", "bad"))
+    bad = rows.where("bad").select("tokens")
+    least = max(1, min(LEAST_URLS, math.ceil(support * rows.count())))
+    # Half a URL less, so that rounding never asks for one more.
+    mined = FPGrowth(itemsCol="tokens", minSupport=min(1.0, (least - 0.5) / max(bad.count(), 1))).fit(bad)
+    sets = materialize(mined.freqItemsets.where(F.col("freq") >= least).select(F.col("items").alias("needed"), "freq"))
+    frequency = rows.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+    anchored = sets.select("needed", "freq", F.explode("needed").alias("token")).join(frequency, "token")
+    anchored = materialize(anchored.groupBy("needed", "freq").agg(F.min_by("token", "n").alias("token")))
+    met = rows.select("tokens", F.explode("tokens").alias("token")).join(broadcast_if_at_most(anchored, anchored.count(), BROADCAST_RULES), "token")
+    counted = met.where(F.size(F.array_except("needed", "tokens")) == 0).groupBy("needed", "freq", "token").agg(F.count("*").alias("n"))
+    rules = counted.select(F.col("needed").alias("tokens"), (F.col("freq") / F.col("n")).alias("confidence"), F.col("token").alias("anchor"))
+    rules = materialize(rules.where(F.col("confidence") >= confidence))
     token = F.explode("tokens").alias("token")
     # Rules that share a token are compared; a shorter one has all its tokens in the longer one.
     short = rules.select(F.col("tokens").alias("fewer"), F.col("confidence").alias("as_good"), F.col("tokens")[0].alias("token"))
@@ -76,10 +86,7 @@ def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence:
         .where((F.size("fewer") < F.size("tokens")) & (F.col("as_good") >= F.col("confidence")) & (F.size(F.array_except("fewer", "tokens")) == 0))
         .select("tokens").distinct()
     )
-    kept = rules.join(covered, "tokens", "left_anti")
-    frequency = mined.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rarest = kept.select("tokens", "confidence", token).join(frequency, "token").groupBy("tokens", "confidence").agg(F.min_by("token", "freq").alias("anchor"))
-    return materialize(rarest)
+    return materialize(rules.join(covered, "tokens", "left_anti"))
 
 
 def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -267,6 +267,14 @@ def test_url_rules(spark):
     assert [tuple(found[i])[1:] for i in range(len(urls))] == [*urls.values()]
 
 
+def test_a_small_bad_host_is_found_among_many_clean_ones(spark):
+    clean = spark.range(12_000).select(F.array(F.lit("host:com"), F.concat(F.lit("host:h"), F.col("id") % 50)).alias("tokens"), F.lit(False).alias("bad"))
+    spam = spark.range(20).select(F.array(F.lit("host:com"), F.lit("host:spam")).alias("tokens"), F.lit(True).alias("bad"))
+    mined = url_filter.mine_rules(clean.union(spam))
+    assert [(r.tokens, r.confidence, r.anchor) for r in mined.collect()] == [(["host:spam"], 1.0, "host:spam")]
+    assert url_filter.mine_rules(clean).count() == url_filter.mine_rules(clean.limit(0)).count() == 0
+
+
 def test_line_classes_equal_all_pairs(spark):
     rng = random.Random(8)
     lines = [" ".join(words(rng, 8)).ljust(30, "x") for _ in range(25)]
