@@ -1,11 +1,13 @@
 """Main text of web pages, with the help of all pages of the same site.
 
-Pages of one host share a layout. Merging their trees shows, for each branch,
-how much its content varies from page to page: articles differ, menus and
-notices repeat. A branch whose content has little entropy over the site is
-removed from every page, as are branches whose markup names them as something
-other than the article. Two passes over the pages: the first gathers a short
-digest of each branch, the second extracts the text.
+Pages of one host share a layout. Merging their trees shows, for each node, how
+much its content and its presentation, the sequence of its children's tags,
+vary from page to page: articles differ, menus and notices repeat. Elements and
+runs of text are nodes by their place in the tree, and branches are nodes by
+their names, wherever they stand. A node with little entropy of both kinds over
+the site is removed from every page, as are branches whose markup names them as
+something other than the article. Two passes over the pages: the first gathers
+short digests of each node, the second extracts the text.
 """
 
 from __future__ import annotations
@@ -24,9 +26,9 @@ from seismart.llm.rows import map_texts
 from seismart.llm.url_filter import host_of
 from seismart.session import broadcast_if_at_most, materialize
 
-#: A branch is judged by its site if so many different pages have it, and goes below this entropy (0: same everywhere, 1: always new).
+#: A node is judged by its site if so many different pages have it, and goes below this entropy (0: same everywhere, 1: always new).
 LEAST_PAGES, LEAST_IMPORTANCE = 8, 0.2
-BROADCAST_BRANCHES = 200_000
+BROADCAST_NODES = 200_000
 
 #: Elements that form branches; all others belong to the branch around them.
 BRANCHES = frozenset("body div section article main aside nav header footer form dialog menu figure table".split())
@@ -56,13 +58,37 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _SPLIT = re.compile(r"[^a-z0-9]+")
 
 
+class Tree:
+    """A page's block elements and runs of text outside noise; a node's number is larger than its parent's, the root is 0."""
+
+    def __init__(self) -> None:
+        self.parents, self.places = [0], [0]
+        self.children: list[list[str]] = [[]]
+
+    def add(self, parent: int, tag: str) -> int:
+        self.parents.append(parent)
+        self.places.append(len(self.children[parent]))
+        self.children[parent].append(tag)
+        self.children.append([])
+        return len(self.parents) - 1
+
+    def digests(self) -> tuple[list[int], list[int]]:
+        """For each node a digest of its place, equal on pages that agree on the way to it, and one of its children's tags."""
+        styles = [_digest(" ".join(tags)) for tags in self.children]
+        keys = [0]
+        for parent, place in zip(self.parents[1:], self.places[1:]):
+            keys.append(_digest(f"{keys[parent]} {styles[parent]} {place}"))
+        return keys, styles
+
+
 @dataclass(frozen=True)
 class Block:
-    """A run of text between block boundaries: its branch, whether it lies in an article and in noise."""
+    """A run of text between block boundaries: its branch, whether it lies in an article and in noise, its node in the tree."""
 
     branch: str
     in_main: bool
     noise: bool
+    node: int
     text: str
 
 
@@ -70,11 +96,14 @@ def _names(attributes: str) -> str:
     return " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
 
 
-def blocks(page: str | None) -> Iterator[Block]:
-    """The page's text blocks in order, white space reduced to single spaces; unclosed and stray tags are tolerated."""
+def blocks(page: str | None, tree: Tree) -> Iterator[Block]:
+    """The page's text blocks in order, white space reduced to single spaces; unclosed and stray tags are tolerated.
+
+    The page's nodes are added to ``tree``, which is whole after the last block.
+    """
     page = page or ""
-    #: Open elements as (tag, branch, in_main, noise).
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    #: Open elements as (tag, branch, in_main, noise, node).
+    stack: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
     pieces: list[str] = []
     at = 0
 
@@ -82,7 +111,8 @@ def blocks(page: str | None) -> Iterator[Block]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield Block(*stack[-1][1:], text)
+            _, branch, in_main, noise, node = stack[-1]
+            yield Block(branch, in_main, noise, node if noise else tree.add(node, "#text"), text)
 
     while match := _TAG.search(page, at):
         pieces.append(page[at : match.start()])
@@ -101,7 +131,7 @@ def blocks(page: str | None) -> Iterator[Block]:
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
-                if stack[-1][1:] != stack[depth - 1][1:]:
+                if stack[-1][1:4] != stack[depth - 1][1:4]:
                     yield from finished()
                 del stack[depth:]
             continue
@@ -114,61 +144,91 @@ def blocks(page: str | None) -> Iterator[Block]:
                 del stack[depth:]
         if tag in VOID or attributes.endswith("/"):
             continue
-        _, branch, in_main, noise = stack[-1]
+        _, branch, in_main, noise, node = stack[-1]
         names = _names(attributes)
         noise = noise or tag in NOISE_TAGS or tag in RAW or tag == "header" and not in_main or not NOISE_WORDS.isdisjoint(_SPLIT.split(names))
         if noise and not stack[-1][3]:
             yield from finished()
         if tag in BRANCHES or names and noise:
             branch = f"{branch}/{tag}{'.' if names else ''}{names}"
-        stack.append((tag, branch, in_main or tag in MAIN, noise))
+        if not noise and tag not in INLINE:
+            node = tree.add(node, tag)
+        stack.append((tag, branch, in_main or tag in MAIN, noise, node))
     pieces.append(page[at:])
     yield from finished()
 
 
-def _of_page(page: str | None) -> list[Block]:
+def _of_page(page: str | None, tree: Tree) -> list[Block]:
     """Blocks that may be main text by their markup: if the page has an article, only what lies in it."""
-    found = [b for b in blocks(page) if not b.noise]
+    found = [b for b in blocks(page, tree) if not b.noise]
     return [b for b in found if b.in_main] or found
 
 
-def main_text(page: str | None, removed: frozenset[str] | set[str] = frozenset()) -> str:
-    """The page's main text, one line a block, without the branches in ``removed``."""
-    return "\n".join(b.text for b in _of_page(page) if b.branch not in removed)
+def main_text(page: str | None, removed: frozenset[int] | set[int] = frozenset()) -> str:
+    """The page's main text, one line a block, without the nodes in ``removed``."""
+    tree = Tree()
+    found = _of_page(page, tree)
+    if removed:
+        gone: list[bool] = []
+        for key, parent in zip(tree.digests()[0], tree.parents):
+            gone.append(key in removed or bool(gone) and gone[parent])
+        found = [b for b in found if not gone[b.node] and _digest(b.branch) not in removed]
+    return "\n".join(b.text for b in found)
 
 
 def _digest(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def _branch_digests(page: str | None) -> list[dict[str, object]]:
-    """For each branch that may be main text, a digest of what it says and one of all the page says."""
-    found: dict[str, list[str]] = {}
-    for block in _of_page(page):
-        found.setdefault(block.branch, []).append(block.text)
-    whole = _digest("\n".join(t for texts in found.values() for t in texts))
-    return [{"branch": b, "content": _digest("\n".join(texts)), "page": whole} for b, texts in found.items()]
-
-
-def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """(host, branch) of the branches that say the same on most pages of their site; ``pages`` is (host, text).
+def _node_digests(page: str | None) -> list[dict[str, int]]:
+    """For each node that may be main text, digests of its place, its parent's, its children's tags, its text and all the page says.
 
-    Copies of a page count once. The importance of a branch is the entropy of
-    its contents over the pages that have it, as a share of the highest
-    possible.
+    Branches are listed by their names too, without a parent and children.
     """
+    tree = Tree()
+    found = _of_page(page, tree)
+    whole = _digest("\n".join(b.text for b in found))
+    branches: dict[str, list[str]] = {}
+    texts: dict[int, list[str]] = {}
+    for block in found:
+        branches.setdefault(block.branch, []).append(block.text)
+        texts[block.node] = [block.text]
+    keys, styles = tree.digests()
+    rows = [{"node": _digest(b), "parent": 0, "style": 0, "content": _digest("\n".join(t)), "page": whole} for b, t in branches.items()]
+    said: dict[int, list[str]] = {}
+    for node in range(len(keys) - 1, 0, -1):  # children before their parents
+        if own := texts.get(node) or said.pop(node, None):
+            content = _digest("\n".join(own))
+            said.setdefault(tree.parents[node], []).append(str(content))
+            rows.append({"node": keys[node], "parent": keys[tree.parents[node]], "style": styles[node], "content": content, "page": whole})
+    return rows
+
+
+def unimportant_nodes(pages: DataFrame) -> DataFrame:
+    """(host, node) of the nodes that look and say the same on most pages of their site; ``pages`` is (host, text).
+
+    Copies of a page count once. The importance of a node is the entropy of
+    its contents or of its presentations over the pages that have it, whichever
+    is larger, as a share of the highest possible. Of nodes within each other
+    only the outermost is returned.
+    """
+    names = ["node", "parent", "style", "content", "page"]
 
     def per_task():
-        kind = pa.list_(pa.struct([("branch", pa.string()), ("content", pa.int64()), ("page", pa.int64())]))
-        return lambda texts: {"branches": pa.array([_branch_digests(t) for t in texts], kind)}
-
-    digests = map_texts(pages, "branches array<struct<branch:string,content:bigint,page:bigint>>", per_task)
-    each = digests.select("host", F.inline("branches")).distinct()
-    contents = each.groupBy("host", "branch", "content").agg(F.count("*").alias("n"))
-    sites = contents.groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeated"))
+        kind = pa.list_(pa.struct([(n, pa.int64()) for n in names]))
+        return lambda texts: {"nodes": pa.array([_node_digests(t) for t in texts], kind)}
+
+    digests = map_texts(pages, f"nodes array<struct<{','.join(f'{n}:bigint' for n in names)}>>", per_task)
+    each = digests.select("host", F.inline("nodes")).distinct()
+    seen = each.select("host", "node", "parent", F.posexplode(F.array("content", "style")).alias("kind", "value"))
+    values = seen.groupBy("host", "node", "parent", "kind", "value").agg(F.count("*").alias("n"))
+    kinds = values.groupBy("host", "node", "parent", "kind").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeated"))
     # -sum(n/N log(n/N)) / log N = 1 - sum(n log n) / (N log N)
     importance = 1 - F.col("repeated") / (F.col("pages") * F.log("pages"))
-    return sites.where((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE)).select("host", "branch")
+    nodes = kinds.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "node", "parent").agg(F.max(importance).alias("importance"))
+    found = materialize(nodes.where(F.col("importance") < LEAST_IMPORTANCE).select("host", "node", "parent"))
+    outer = found.select("host", F.col("node").alias("parent"))
+    return found.join(outer, ["host", "parent"], "left_anti").select("host", "node")
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -177,9 +237,9 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     Pages without a valid URL form a site of their own.
     """
     host: Column = host_of(F.col(url_col))
-    removed = materialize(unimportant_branches(pages.select(host.alias("host"), F.col(html_col).alias("text"))))
-    by_host = removed.groupBy("host").agg(F.collect_list("branch").alias("removed"))
-    by_host = broadcast_if_at_most(by_host, removed.count(), BROADCAST_BRANCHES)
+    removed = materialize(unimportant_nodes(pages.select(host.alias("host"), F.col(html_col).alias("text"))))
+    by_host = removed.groupBy("host").agg(F.collect_list("node").alias("removed"))
+    by_host = broadcast_if_at_most(by_host, removed.count(), BROADCAST_NODES)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
     rows = rows.join(by_host, "host", "left").select("id", "url", F.struct("html", "removed").alias("text"))
 

@@ -228,6 +228,17 @@ def test_branches_that_repeat_over_a_site_go(spark):
     assert found[100].text == "" and found[101].text == "Welcome back"
 
 
+def test_repeated_parts_of_a_site_without_names_go(spark):
+    rng = random.Random(7)
+    texts = [[" ".join(words(rng, 12)) for _ in range(1 + i % 2)] for i in range(40)]
+    pages = []
+    for i, own in enumerate(texts):
+        story = "".join(f"<p>{t}</p>" for t in own)
+        pages.append((i, "http://a.example/x", f"<body><div>Home<ul><li>News<li>Mail</ul></div><div>{story}<p>Write to us</p></div><div>All rights reserved</div></body>"))
+    found = by_id(html_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")))
+    assert [found[i].text for i in range(40)] == ["\n".join(own) for own in texts]
+
+
 def slow_measures(text: str | None) -> tuple:
     split = (text or "").encode().split()
     threes = [*zip(split, split[1:], split[2:])]
