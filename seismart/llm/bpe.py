@@ -30,7 +30,7 @@ MEMO = 400_000
 CHUNK = 1 << 18
 
 
-def _visible_bytes() -> dict[str, int]:
+def visible_bytes() -> dict[str, int]:
     """The character that a byte-level vocabulary writes for each byte: itself if it prints, else one from 256 on."""
     printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printing]
@@ -46,7 +46,7 @@ class BytePairCodec:
 
     def __init__(self, tokenizer_json: str):
         config = json.loads(tokenizer_json)
-        byte_of = _visible_bytes()
+        byte_of = visible_bytes()
         vocabulary = config["model"]["vocab"]
         special = {t["content"]: t["id"] for t in config["added_tokens"]}
         self.id_of = {bytes(byte_of[c] for c in t): i for t, i in vocabulary.items() if t not in special}

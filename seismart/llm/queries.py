@@ -10,13 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismart.llm import bpe, exact_dedup, html_text, language_id, line_dedup, packing, quality, simhash, toxicity, url_filter
+from seismart.llm import bpe, exact_dedup, html_text, language_id, line_dedup, packing, phrases, quality, simhash
+from seismart.llm import token_alignment, toxicity, url_filter, warc
 from seismart.llm.rows import is_held_out
+from seismart.session import fresh_dir
 
 #: Documents that score at least this much count as toxic.
 TOXIC_FROM = 0.3
 #: Tokenizer files in the folder that the environment variable TOKENIZER_DIR names.
-BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 #: (verdict, host, start of the path) of sites that are decided without mining.
 URL_RULES = [
     ("allow", "com", "/"),
@@ -102,3 +104,24 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document the lines that repeat a line of an earlier document, or an earlier line of its own."""
     return line_dedup.repeated_lines(_table(spark, tables_dir, "documents"), max_edits=2).withColumnRenamed("id", "doc_id")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers relate in each document, and how usual the links between them are."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER), "rb") as file:
+        pieces = file.read()
+    found = token_alignment.align(_table(spark, tables_dir, "documents"), tokenizer_json(BYTE_TOKENIZER), pieces)
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"), least_count=100, longest=5, most=2000)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to new web archives, read these back and return one row for each capture."""
+    folder = fresh_dir(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), folder)
+    found = warc.page_captures(spark, folder)
+    return found.withColumns({c: F.col(c).cast("bigint") for c in ("id", "refers_to")}).withColumnRenamed("id", "page_id")
