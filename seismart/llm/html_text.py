@@ -5,8 +5,10 @@ much its content and its presentation, the sequence of its children's tags,
 vary from page to page: articles differ, menus and notices repeat. Elements and
 runs of text are nodes by their place in the tree, and branches are nodes by
 their names, wherever they stand. A node with little entropy of both kinds over
-the site is removed from every page, as are branches whose markup names them as
-something other than the article. Two passes over the pages: the first gathers
+the site is removed from every page. So is what the markup calls something other
+than the article, unless that would leave no article: a name counts as a whole, a
+part of a name only where most of the text is links, and a form only if it does
+not hold most of the page. Two passes over the pages: the first gathers
 short digests of each node, the second extracts the text.
 """
 
@@ -33,13 +35,15 @@ BROADCAST_NODES = 200_000
 #: Elements that form branches; all others belong to the branch around them.
 BRANCHES = frozenset("body div section article main aside nav header footer form dialog menu figure table".split())
 MAIN = frozenset(["article", "main"])
-#: Elements that are never part of an article, and words in class, id or role that say the same of any element.
-NOISE_TAGS = frozenset("head nav footer aside form menu dialog button select textarea iframe object svg noscript template".split())
+#: Elements that are never part of an article, and names in class, id or role that say the same of a part of a page.
+NOISE_TAGS = frozenset("head nav footer aside menu dialog button select textarea iframe object svg noscript template".split())
 NOISE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus"
     " footer menu modal nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+#: Elements whose names count; those of others mark places in a text.
+NAMED = (BRANCHES | frozenset("ul ol dl fieldset".split())) - {"body"}
 #: Their content is no markup.
 RAW = frozenset(["script", "style", "textarea", "title", "xmp"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,7 +57,8 @@ ENDS_PARAGRAPH = frozenset(
     " ol p pre section table ul".split()
 )
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S)
+#: A quoted value may hold a ">"; if its quotes do not match up, the tag ends at the next one.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)(?:((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)|([^>]*))>|<[!?/][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPLIT = re.compile(r"[^a-z0-9]+")
 
@@ -83,44 +88,72 @@ class Tree:
 
 @dataclass(frozen=True)
 class Block:
-    """A run of text between block boundaries: its branch, whether it lies in an article and in noise, its node in the tree."""
+    """A run of text between block boundaries: its branch, whether it lies in an article, its node in the tree.
+
+    ``doubts`` are the numbers of the elements around it that may be something
+    other than the article, and ``linked`` is how much of the text is links.
+    """
 
     branch: str
     in_main: bool
-    noise: bool
+    doubts: tuple[int, ...]
     node: int
     text: str
+    linked: int
+
+
+@dataclass(frozen=True)
+class Doubt:
+    """An element that may be something other than the article, by its whole name, a part of its name, or as a form."""
+
+    reason: str
+    in_main: bool
 
 
 def _names(attributes: str) -> str:
     return " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
 
 
-def blocks(page: str | None, tree: Tree) -> Iterator[Block]:
+def _doubt(tag: str, names: str, in_main: bool) -> Doubt | None:
+    if tag == "form":
+        return Doubt("form", in_main)
+    if not names or tag not in NAMED or tag in MAIN and not in_main:
+        return None
+    if not NOISE_WORDS.isdisjoint(names.split()):
+        return Doubt("name", in_main)
+    return None if NOISE_WORDS.isdisjoint(_SPLIT.split(names)) else Doubt("part", in_main)
+
+
+def blocks(page: str | None, tree: Tree, doubts: list[Doubt]) -> Iterator[Block]:
     """The page's text blocks in order, white space reduced to single spaces; unclosed and stray tags are tolerated.
 
-    The page's nodes are added to ``tree``, which is whole after the last block.
+    The page's nodes are added to ``tree`` and its doubtful elements to
+    ``doubts``; both are whole after the last block. Elements that are never part
+    of an article are left out.
     """
     page = page or ""
-    #: Open elements as (tag, branch, in_main, noise, node).
-    stack: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
+    #: Open elements as (tag, branch, in_main, noise, node, doubts, in_link).
+    stack: list[tuple[str, str, bool, bool, int, tuple[int, ...], bool]] = [("", "", False, False, 0, (), False)]
     pieces: list[str] = []
-    at = 0
+    at = linked = 0
 
     def finished() -> Iterator[Block]:
-        text = " ".join(html.unescape("".join(pieces)).split())
+        nonlocal linked
+        _, branch, in_main, noise, node, around, _ = stack[-1]
+        if not noise and (text := " ".join(html.unescape("".join(pieces)).split())):
+            yield Block(branch, in_main, around, tree.add(node, "#text"), text, min(linked, len(text)))
         pieces.clear()
-        if text:
-            _, branch, in_main, noise, node = stack[-1]
-            yield Block(branch, in_main, noise, node if noise else tree.add(node, "#text"), text)
+        linked = 0
 
     while match := _TAG.search(page, at):
         pieces.append(page[at : match.start()])
+        if stack[-1][6]:
+            linked += match.start() - at
         at = match.end()
-        closing, tag, attributes = match.groups()
+        closing, tag, attributes, broken = match.groups()
         if tag is None:
             continue
-        tag = tag.lower()
+        tag, attributes = tag.lower(), attributes or broken or ""
         if tag == "br":
             pieces.append(" ")
             continue
@@ -131,7 +164,7 @@ def blocks(page: str | None, tree: Tree) -> Iterator[Block]:
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
-                if stack[-1][1:4] != stack[depth - 1][1:4]:
+                if stack[-1][1:6] != stack[depth - 1][1:6]:
                     yield from finished()
                 del stack[depth:]
             continue
@@ -144,24 +177,44 @@ def blocks(page: str | None, tree: Tree) -> Iterator[Block]:
                 del stack[depth:]
         if tag in VOID or attributes.endswith("/"):
             continue
-        _, branch, in_main, noise, node = stack[-1]
+        _, branch, in_main, noise, node, around, in_link = stack[-1]
         names = _names(attributes)
-        noise = noise or tag in NOISE_TAGS or tag in RAW or tag == "header" and not in_main or not NOISE_WORDS.isdisjoint(_SPLIT.split(names))
+        noise = noise or tag in NOISE_TAGS or tag in RAW or tag == "header" and not in_main
         if noise and not stack[-1][3]:
             yield from finished()
-        if tag in BRANCHES or names and noise:
+        if not noise and (doubt := _doubt(tag, names, in_main)):
+            around = (*around, len(doubts))
+            doubts.append(doubt)
+        if tag in BRANCHES:
             branch = f"{branch}/{tag}{'.' if names else ''}{names}"
         if not noise and tag not in INLINE:
             node = tree.add(node, tag)
-        stack.append((tag, branch, in_main or tag in MAIN, noise, node))
+        stack.append((tag, branch, in_main or tag in MAIN, noise, node, around, in_link or tag == "a"))
     pieces.append(page[at:])
     yield from finished()
 
 
 def _of_page(page: str | None, tree: Tree) -> list[Block]:
-    """Blocks that may be main text by their markup: if the page has an article, only what lies in it."""
-    found = [b for b in blocks(page, tree) if not b.noise]
-    return [b for b in found if b.in_main] or found
+    """Blocks that may be main text by their markup: if the page has an article, only what lies in it.
+
+    An article counts even if something around it has a name that speaks against it.
+    """
+    doubts: list[Doubt] = []
+    found = list(blocks(page, tree, doubts))
+    lengths, links = [0] * len(doubts), [0] * len(doubts)
+    for block in found:
+        for n in block.doubts:
+            lengths[n] += len(block.text)
+            links[n] += block.linked
+    total = sum(len(b.text) for b in found)
+    holds = {"name": lambda n: True, "part": lambda n: 2 * links[n] > lengths[n], "form": lambda n: doubts[n].in_main or 2 * lengths[n] <= total}
+    noise = {n for n, doubt in enumerate(doubts) if holds[doubt.reason](n)}
+    clean = [b for b in found if noise.isdisjoint(b.doubts)]
+    return (
+        [b for b in clean if b.in_main]
+        or [b for b in found if b.in_main and not any(n in noise and doubts[n].in_main for n in b.doubts)]
+        or clean
+    )
 
 
 def main_text(page: str | None, removed: frozenset[int] | set[int] = frozenset()) -> str:

@@ -51,8 +51,9 @@ def codewords(count: int) -> np.ndarray:
     """A row of +1 and -1 for each of ``count`` languages.
 
     Up to seven languages get every possible split, which is the longest code
-    without repeats. More get random splits, of several drawn the code whose
-    closest pair of codewords is farthest apart.
+    without repeats. More get random splits into halves, so that every bit tells
+    some languages apart; of several drawn, the code whose closest pair of
+    codewords is farthest apart.
     """
     if count < 2:
         return np.ones((count, 1), np.int8)
@@ -61,7 +62,8 @@ def codewords(count: int) -> np.ndarray:
         return np.array([[1 if c >> i & 1 else -1 for c in columns] for i in range(count)], np.int8)
     rng = np.random.default_rng(0)
     length = 10 * int(np.ceil(np.log2(count)))
-    drawn = [rng.choice(np.array([-1, 1], np.int8), (count, length)) for _ in range(50)]
+    halves = np.tile(np.where(np.arange(count) % 2, 1, -1).astype(np.int8)[:, None], length)
+    drawn = [rng.permuted(halves, axis=0) for _ in range(50)]
     return max(drawn, key=lambda code: min((code[a] != code[b]).sum() for a, b in combinations(range(count), 2)))
 
 

@@ -13,6 +13,7 @@ an entry only make more phrases count; every count itself is exact.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -113,9 +114,11 @@ def count_phrases(lang: str, texts: list[bytes], scan: int, shards: int, frequen
 
 
 def _scan(shard: DataFrame, scan: int, shards: int, frequent: np.ndarray, longest: int) -> DataFrame:
-    shared = shard.sparkSession.sparkContext.broadcast(frequent)
+    # Hardly any entry is set, so that the array takes little room on its way to the executors.
+    shared = shard.sparkSession.sparkContext.broadcast(zlib.compress(frequent.tobytes(), 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         waiting: dict[str, list[bytes]] = {}
         held: dict[str, int] = {}
         for batch in batches:
@@ -125,9 +128,9 @@ def _scan(shard: DataFrame, scan: int, shards: int, frequent: np.ndarray, longes
                 if sum(held.values()) >= CHUNK_BYTES:
                     most = max(held, key=held.get)
                     del held[most]
-                    yield from count_phrases(most, waiting.pop(most), scan, shards, shared.value, longest)
+                    yield from count_phrases(most, waiting.pop(most), scan, shards, slots, longest)
         for lang, texts in waiting.items():
-            yield from count_phrases(lang, texts, scan, shards, shared.value, longest)
+            yield from count_phrases(lang, texts, scan, shards, slots, longest)
 
     return shard.mapInArrow(run, COUNTED)
 
