@@ -21,7 +21,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Set each document's language to the identified one; documents without any letter go."""
     model = language_id.train(docs.where(~is_held_out(F.col("doc_id"))))
     found = language_id.with_language(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.select("row.*", "lang_pred").select(*[F.col("lang_pred").alias("lang") if c == "lang" else c for c in docs.columns])
+    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
