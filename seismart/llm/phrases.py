@@ -1,14 +1,16 @@
 """Frequent phrases whose words belong together, mined by dynamic itemset counting.
 
 The corpus is cut into shards that are scanned in turn, over and over. Single
-words are counted from the first shard on; a longer phrase joins as soon as both
+words take part from the first scan on; a longer phrase joins as soon as both
 phrases it is made of, without its last and without its first word, have been
-seen often enough, and is counted for one full cycle of shards. So phrases of
-several lengths are counted in the same scan, and rare ones hardly at all.
-
-Which phrases have been seen often enough, and since which scan, is kept in an
-array of fixed size that is looked up by a hash of the phrase. Phrases that share
-an entry only make more phrases count; every count itself is exact.
+seen often enough, and stays for one full cycle of shards. So phrases of several
+lengths are counted in the same scan, and rare ones hardly at all.
+
+Whether a phrase has been seen often enough is first judged by a hash: each
+phrase adds to one entry of an array of fixed size, which all tasks sum up.
+Only phrases whose entry has grown large enough are then counted by their text,
+again for a full cycle. Phrases that share an entry only make more phrases count;
+every count itself is exact.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ from pyspark.sql import functions as F
 from seismart.session import fresh_dir, materialize
 
 #: Parts of the corpus that are scanned in turn.
-SHARDS = 4
-#: Entries of the array of frequent phrases, one byte each; ten for each frequent phrase keep needless counting low.
+SHARDS = 3
+#: Entries of the array that stands for all phrases; ten for each frequent phrase keep needless counting low.
 SLOT_BITS = 24
+#: Entries are sent between tasks in blocks, a byte each; higher sums stay at the most a byte can hold.
+BLOCK_BITS, MOST = 16, 255
 #: Bytes of text counted at a time in a task; a longer text is counted by itself.
 CHUNK_BYTES = 1 << 24
 NO_LANGUAGE = "und"
@@ -37,7 +41,7 @@ NEVER = 255
 BREAK = b"\xff"  # occurs in no UTF-8 text
 _PREPARED = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-COUNTED = "lang string, words int, phrase string, n bigint, slot int, since int, seen boolean"
+COUNTED = "lang string, words int, phrase string, n bigint, block int, sums binary"
 
 
 class _Numbers(dict):
@@ -65,52 +69,80 @@ def _grouped(words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return first, n
 
 
-def count_phrases(lang: str, texts: list[bytes], scan: int, shards: int, frequent: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that are due in this scan, in the columns of ``COUNTED``.
+class PhraseCounter:
+    """Counts in one task what is due in one scan.
 
-    ``frequent`` gives for each slot the scan in which a phrase became frequent.
+    ``frequent`` gives for each slot the scan after which it held enough. In
+    ``sums`` the slots of phrases that are not there yet add up.
     """
-    numbers = _Numbers({BREAK: 0})
-    split = split_words(texts)
-    ids = np.fromiter(map(numbers.__getitem__, split), np.int64, len(split))
-    del split
-    vocabulary = list(numbers)
-    bits = len(frequent).bit_length() - 1
-    seed = xxhash.xxh64_intdigest(lang.encode())
-    word_hash = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in vocabulary), np.uint64, len(vocabulary))
-
-    def rows(size: int, phrases: list[bytes], n: np.ndarray, slots: np.ndarray, since: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({
-            "lang": pa.array([lang] * len(phrases), pa.string()), "words": pa.array(np.full(len(phrases), size, np.int32)),
-            "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "n": pa.array(n.astype(np.int64)),
-            "slot": pa.array(slots.astype(np.int32)), "since": pa.array(since.astype(np.int32)), "seen": pa.array(frequent[slots] != NEVER),
-        })
-
-    if scan < shards:
-        n = np.bincount(ids, minlength=len(vocabulary))[1:]
-        yield rows(1, vocabulary[1:], n, _slots_of(word_hash[1:], bits), np.zeros(len(n)))
-    hashes, whole = word_hash[ids], ids != 0
-    since = np.where(whole, frequent[_slots_of(word_hash, bits)][ids], NEVER).astype(np.int16)
-    for size in range(2, longest + 1):
-        if len(ids) < size:
-            return
-        whole = whole[:-1] & (ids[size - 1 :] != 0)
-        hashes = hashes[:-1] * _STEP + word_hash[ids[size - 1 :]]
-        begins = np.maximum(since[:-1], since[1:]) + 1
-        begun = np.flatnonzero(whole & (begins <= scan))
-        if not len(begun):
-            return
-        slots = _slots_of(hashes[begun], bits)
-        since = np.full(len(begins), NEVER, np.int16)
-        # A phrase that shares its slot with an earlier one still cannot lead to longer ones before its own first scan.
-        since[begun] = np.maximum(frequent[slots], begins[begun])
-        due = begins[begun] + shards > scan
-        at, slots = begun[due], slots[due]
-        if len(at):
-            words = ids[at[:, None] + np.arange(size)]
-            first, n = _grouped(words, hashes[at])
-            phrases = [b" ".join([vocabulary[w] for w in row]) for row in words[first].tolist()]
-            yield rows(size, phrases, n, slots[first], begins[at[first]])
+
+    def __init__(self, scan: int, shards: int, longest: int, frequent: np.ndarray):
+        self.scan, self.shards, self.longest, self.frequent = scan, shards, longest, frequent
+        self.bits = len(frequent).bit_length() - 1
+        self.sums = np.zeros(len(frequent), np.uint32)
+
+    def _due(self, begins: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of phrases that have begun: which add to their slot in this scan, and which are counted by their text."""
+        since = self.frequent[slots].astype(np.int16)
+        by_slot = (since == NEVER) & (begins + self.shards > self.scan)
+        first = np.maximum(since + 1, begins)
+        return by_slot, (since != NEVER) & (first + self.shards > self.scan)
+
+    def count(self, lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        """Take in texts of one language; yields the counts of phrases in the columns of ``COUNTED``."""
+        numbers = _Numbers({BREAK: 0})
+        split = split_words(texts)
+        ids = np.fromiter(map(numbers.__getitem__, split), np.int64, len(split))
+        del split
+        vocabulary = list(numbers)
+        seed = xxhash.xxh64_intdigest(lang.encode())
+        word_hash = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in vocabulary), np.uint64, len(vocabulary))
+        slots = _slots_of(word_hash, self.bits)
+
+        def rows(size: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
+            text, k = pa.array(phrases, pa.binary()).cast(pa.string()), len(phrases)
+            columns = [pa.array([lang] * k, pa.string()), pa.array(np.full(k, size, np.int32)), text, pa.array(n), pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n", "block", "sums"])
+
+        n = np.bincount(ids, minlength=len(vocabulary))
+        n[0] = 0
+        by_slot, by_text = self._due(np.zeros(len(n), np.int16), slots)
+        np.add.at(self.sums, slots[by_slot], n[by_slot].astype(np.uint32))
+        chosen = np.flatnonzero(by_text & (n > 0))
+        yield rows(1, [vocabulary[i] for i in chosen.tolist()], n[chosen])
+
+        hashes, whole = word_hash[ids], ids != 0
+        since = np.where(whole, self.frequent[slots][ids], NEVER).astype(np.int16)
+        for size in range(2, self.longest + 1):
+            if len(ids) < size:
+                return
+            whole = whole[:-1] & (ids[size - 1 :] != 0)
+            hashes = hashes[:-1] * _STEP + word_hash[ids[size - 1 :]]
+            begins = np.maximum(since[:-1], since[1:]) + 1
+            begun = np.flatnonzero(whole & (begins <= self.scan))
+            if not len(begun):
+                return
+            slots, began = _slots_of(hashes[begun], self.bits), begins[begun]
+            # A phrase that shares its slot with an earlier one still cannot lead to longer ones before its own first scan.
+            since = np.full(len(begins), NEVER, np.int16)
+            since[begun] = np.maximum(self.frequent[slots], began)
+            by_slot, by_text = self._due(began, slots)
+            np.add.at(self.sums, slots[by_slot], 1)
+            at = begun[by_text]
+            if len(at):
+                words = ids[at[:, None] + np.arange(size)]
+                first, n = _grouped(words, hashes[at])
+                yield rows(size, [b" ".join([vocabulary[w] for w in row]) for row in words[first].tolist()], n)
+
+    def blocks(self) -> Iterator[pa.RecordBatch]:
+        """The sums of all slots, without blocks that hold nothing."""
+        size = 1 << min(BLOCK_BITS, self.bits)
+        for block, part in enumerate(self.sums.reshape(-1, size)):
+            if part.any():
+                yield pa.RecordBatch.from_pylist(
+                    [{"block": block, "sums": np.minimum(part, MOST).astype(np.uint8).tobytes()}],
+                    pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64()), ("block", pa.int32()), ("sums", pa.binary())]),
+                )
 
 
 def _scan(shard: DataFrame, scan: int, shards: int, frequent: np.ndarray, longest: int) -> DataFrame:
@@ -118,7 +150,7 @@ def _scan(shard: DataFrame, scan: int, shards: int, frequent: np.ndarray, longes
     shared = shard.sparkSession.sparkContext.broadcast(zlib.compress(frequent.tobytes(), 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = np.frombuffer(zlib.decompress(shared.value), np.uint8)
+        counter = PhraseCounter(scan, shards, longest, np.frombuffer(zlib.decompress(shared.value), np.uint8))
         waiting: dict[str, list[bytes]] = {}
         held: dict[str, int] = {}
         for batch in batches:
@@ -128,22 +160,26 @@ def _scan(shard: DataFrame, scan: int, shards: int, frequent: np.ndarray, longes
                 if sum(held.values()) >= CHUNK_BYTES:
                     most = max(held, key=held.get)
                     del held[most]
-                    yield from count_phrases(most, waiting.pop(most), scan, shards, slots, longest)
+                    yield from counter.count(most, waiting.pop(most))
         for lang, texts in waiting.items():
-            yield from count_phrases(lang, texts, scan, shards, slots, longest)
+            yield from counter.count(lang, texts)
+        yield from counter.blocks()
 
     return shard.mapInArrow(run, COUNTED)
 
 
-def _newly_frequent(found: DataFrame, bits: int) -> np.ndarray:
-    """The slots of ``found``; the driver gets one bit for each slot there is, at most."""
-    slot = F.col("slot") + 1
-    maps = found.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    marked = np.zeros(1 << max(bits, 15), bool)
-    for row in maps.collect():
-        start = (row.bucket - 1) << 15
-        marked[start : start + (1 << 15)] = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-    return np.flatnonzero(marked[: 1 << bits])
+def _added(blocks: DataFrame, enough: int) -> DataFrame:
+    """(block, sums, reached): the sums of all tasks, and a bit for each slot that holds ``enough``."""
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for sums in batch.column("sums").to_pylist():
+                total = np.minimum(total + np.frombuffer(sums, np.uint8).astype(np.uint16), MOST)
+        reached = np.packbits(total >= enough).tobytes()
+        yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int32()), "sums": [total.astype(np.uint8).tobytes()], "reached": [reached]})
+
+    return blocks.groupBy("block").applyInArrow(add, "block int, sums binary, reached binary")
 
 
 def frequent_phrases(
@@ -152,7 +188,8 @@ def frequent_phrases(
     """(lang, words, phrase, n): all phrases of up to ``longest`` words that occur ``least_count`` times or more in a language.
 
     Words are joined by single spaces. Null languages count as ``und`` and null
-    texts as empty. Repeated rows count each time.
+    texts as empty. Repeated rows count each time. Of the slots, Spark's driver
+    gets one bit each.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "shards")
@@ -162,31 +199,28 @@ def frequent_phrases(
     rows.write.partitionBy("shard").parquet(folder)
     stored = spark.read.schema("lang string, text binary, shard int").parquet(folder)
 
-    key = ["lang", "words", "phrase"]
     frequent = np.full(1 << slot_bits, NEVER, np.uint8)
+    size = 1 << min(BLOCK_BITS, slot_bits)
     counted: list[DataFrame] = []
-    open_counts, scan, last = None, 0, shards - 1
+    sums, scan, last = None, 0, shards - 1
     while scan <= last:
         part = stored.where(F.col("shard") == scan % shards).select("lang", "text")
         new = materialize(_scan(part, scan, shards, frequent, longest))
-        counted.append(new.where("seen").select(*key, "n"))
-        new_begun = new.where(F.col("seen") & (F.col("since") == scan) & (F.col("words") < longest))
-        new = new.where("NOT seen").drop("seen")
-        merged = new if open_counts is None else new.union(open_counts)
-        merged = materialize(merged.groupBy(*key).agg(F.sum("n").alias("n"), F.min("slot").alias("slot"), F.min("since").alias("since")))
-        # A phrase that has become frequent, or has been through all shards, need not be carried on.
-        settled = (F.col("n") >= least_count) | (F.col("since") + shards - 1 <= scan)
-        counted.append(merged.where(settled).select(*key, "n"))
-        open_counts = merged.where(~settled).select(*new.columns)
-        slots = _newly_frequent(merged.where((F.col("n") >= least_count) & (F.col("words") < longest)), slot_bits)
-        slots = slots[frequent[slots] == NEVER]
-        if len(slots) and scan + 1 >= NEVER:
-            raise ValueError("too many scans; use fewer shards")
-        frequent[slots] = scan
-        if len(slots) or not new_begun.isEmpty():  # longer phrases may begin with the next scan
-            last = scan + shards
+        counted.append(new.where("phrase IS NOT NULL").select("lang", "words", "phrase", "n"))
+        blocks = new.where("sums IS NOT NULL").select("block", "sums")
+        sums = materialize(_added(blocks if sums is None else blocks.union(sums.select("block", "sums")), min(least_count, MOST)))
+        reached = np.zeros(len(frequent), bool)
+        for row in sums.select("block", "reached").toLocalIterator():
+            reached[row.block * size : (row.block + 1) * size] = np.unpackbits(np.frombuffer(row.reached, np.uint8), count=size)
+        reached &= frequent == NEVER
+        if reached.any():
+            # From here on each longer phrase may begin one scan after the one before, even if its own slot is no longer new.
+            last = scan + shards + longest - 2
+            if last >= NEVER:
+                raise ValueError("too many scans; use fewer shards")
+            frequent[reached] = scan
         scan += 1
-    total = reduce(DataFrame.union, counted).groupBy(*key).agg(F.sum("n").alias("n"))
+    total = reduce(DataFrame.union, counted).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
     return total.where(F.col("n") >= least_count)
 
 
