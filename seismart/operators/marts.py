@@ -76,6 +76,20 @@ def mart_rows(all_count: DataFrame, country_count: DataFrame, region_count: Data
     )
 
 
+def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
+    """mart, date, country, region, old_count, new_count: the rows of ``mart_rows`` that differ or that one side lacks.
+
+    Null names equal each other. Both sides are small aggregates, so they are
+    stacked and grouped, which compares nulls as equal.
+    """
+    key = ["mart", "date", "country", "region"]
+    both = old.select(*key, F.col("earthquakes_count").alias("old_count"), F.lit(None).cast("long").alias("new_count")).unionByName(
+        new.select(*key, F.lit(None).cast("long").alias("old_count"), F.col("earthquakes_count").alias("new_count"))
+    )
+    figures = both.groupBy(*key).agg(F.max("old_count").alias("old_count"), F.max("new_count").alias("new_count"))
+    return figures.where(~F.col("old_count").eqNullSafe(F.col("new_count")))
+
+
 def mart_reconciliation(all_count: DataFrame, country_count: DataFrame, region_counts: DataFrame,
                         top_region: DataFrame) -> DataFrame:
     """date, all_count, country_sum, region_sum, top_count, ok: the marts checked against each other."""

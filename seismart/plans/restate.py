@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seismart.operators.days import fully_landed_days
 from seismart.plans import core
 from seismart.plans.ingest import IngestPlan, clashes_after, load_in_order
-from seismart.plans.warehouse import DONE_MARKS, Warehouse
+from seismart.plans.warehouse import CORE_TABLES, MART_TABLES, Warehouse
 
 
 def restate(
@@ -29,8 +29,8 @@ def restate(
     says why.
 
     With ``places``, the star schema and the marts of the replaced days are
-    built anew. They lose their marks as built and published before staging
-    changes, so after a stop the next build takes them up again.
+    built anew. All tables change in one step: a reader sees every day all old or
+    all new, and after a stop every day is as it was.
     """
     staging = warehouse.staging()
     plan = IngestPlan(requests, lines, staging.limit(0), days)
@@ -42,11 +42,12 @@ def restate(
     warehouse.write_rejected(found.join(landed, "feed_date", "left_semi").distinct())
     if not replaced:
         return []
-    warehouse.clear_days(replaced, DONE_MARKS)
-    warehouse.write_days(plan.rows_of(replaced), "raw_earthquakes")
-    if places is not None:
-        core.build_star(warehouse, places, replaced)
-        core.publish_marts(warehouse, replaced)
-        if not warehouse.history().isEmpty():
-            core.publish_history(warehouse, replaced)
+    with warehouse.one_step():
+        warehouse.clear_days(replaced, (*CORE_TABLES, *MART_TABLES))
+        warehouse.write_days(plan.rows_of(replaced), "raw_earthquakes")
+        if places is not None:
+            core.build_star(warehouse, places, replaced)
+            core.publish_marts(warehouse, replaced)
+    if places is not None and not warehouse.history().isEmpty():
+        core.publish_history(warehouse, replaced)
     return replaced

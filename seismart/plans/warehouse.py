@@ -4,7 +4,10 @@ Layout: ``<root>/pdl/raw_earthquakes`` (staging), ``<root>/cl/dim_time``,
 ``dim_location``, ``dim_magnitude``, ``fact_earthquakes`` (core star schema)
 and ``<root>/dm/all_count``, ``country_count``, ``region_count`` (marts).
 Every table is partitioned by ``event_date``, so day reads prune to their
-directories and a day is rewritten by dynamic partition overwrite.
+directories. Each write makes a new version folder, and the manifest says which
+version holds which day (see ``seismart.plans.manifest``). Writes within
+``one_step`` become visible together; any other write does by itself. Files of
+replaced days stay for readers that have already begun.
 
 A warehouse can sit on top of an existing staging table (``seed_staging``),
 such as the history loaded before this warehouse existed; staging then reads
@@ -14,6 +17,10 @@ as the seed plus the days loaded here; a day loaded here replaces the seed's.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +29,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from seismart.operators.days import with_event_date
+from seismart.plans.manifest import Entries, Manifest
 from seismart.session import materialize
 from seismart.schemas import (
     ALL_COUNT_SCHEMA,
@@ -77,6 +85,38 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_staging = seed_staging
+        self.manifest = Manifest(self.root)
+        #: The entries of a step that is not visible to others yet.
+        self._pending: Entries | None = None
+
+    @contextmanager
+    def one_step(self) -> Iterator[None]:
+        """Make all writes of the block visible at once when it ends; if it fails, none of them.
+
+        Within the block this object already reads what it wrote.
+        """
+        if self._pending is not None:
+            raise RuntimeError("one step cannot begin within another")
+        number = self.manifest.number()
+        self._pending = self.manifest.entries()
+        try:
+            yield
+            self.manifest.replace(self._pending, number)
+        finally:
+            self._pending = None
+
+    def entries(self) -> Entries:
+        """For each table the version folder of each day it holds."""
+        return self.manifest.entries() if self._pending is None else self._pending
+
+    def _change(self, table: str, days: dict[dt.date, str | None]) -> None:
+        """Let ``table`` hold the days in the given versions, and no longer those without one."""
+        number = self.manifest.number()
+        entries = self.entries()
+        held = entries.get(table, {}) | days
+        entries[table] = {day: version for day, version in held.items() if version is not None}
+        if self._pending is None:
+            self.manifest.replace(entries, number)
 
     def path(self, table: str) -> str:
         layer, _ = TABLES[table]
@@ -86,9 +126,13 @@ class Warehouse:
         return TABLES[table][1]
 
     def read(self, table: str) -> DataFrame:
-        """The table's rows; an empty frame of the right schema before its first write."""
+        """The table's rows as of now; an empty frame of the right schema if it holds no day."""
         schema = self.schema(table)
-        return self._read_or_empty(self.path(table), schema).select(*schema.fieldNames())
+        held = self.entries().get(table, {})
+        if not held:
+            return self.spark.createDataFrame([], schema)
+        folders = [f"{self.path(table)}/version={version}/event_date={day}" for day, version in sorted(held.items())]
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders).select(*schema.fieldNames())
 
     def _read_or_empty(self, path: str, schema: StructType | str) -> DataFrame:
         try:
@@ -124,8 +168,13 @@ class Warehouse:
         return seed.select(*STAGING_TABLE_SCHEMA.fieldNames()).unionByName(loaded)
 
     def write_days(self, df: DataFrame, table: str) -> None:
-        """Replace the event_date partitions present in ``df``; other days stay untouched."""
-        _overwrite_partitions(df.select(*self.schema(table).fieldNames()), self.path(table), "event_date")
+        """Replace the days present in ``df``; other days stay untouched."""
+        version = uuid.uuid4().hex
+        folder = f"{self.path(table)}/version={version}"
+        df.select(*self.schema(table).fieldNames()).write.partitionBy("event_date").parquet(folder)
+        files = self.spark.read.schema(self.schema(table)).parquet(folder).inputFiles()
+        days = {match[1] for file in files if (match := re.search(r"/event_date=(\d+-\d\d-\d\d)/", file))}
+        self._change(table, {dt.date.fromisoformat(day): version for day in days})
 
     def write_rejected(self, violations: DataFrame) -> None:
         """Replace the report of the feed days present in ``violations``."""
@@ -160,13 +209,10 @@ class Warehouse:
         return rows.select("period", "date", "mart", "country", "region", "earthquakes_count")
 
     def clear_days(self, days: list, tables: tuple[str, ...] | None = None) -> None:
-        """Empty the given days in ``tables``, by default in all: first those that mark a day as done, staging last."""
+        """Take the given days out of ``tables``, by default of all: first those that mark a day as done, staging last."""
         others = [t for t in (*CORE_TABLES, *MART_TABLES) if t not in DONE_MARKS]
         for table in tables or (*DONE_MARKS, *others, "raw_earthquakes"):
-            held = {r[0] for r in self.days(table).where(F.col("day").isin(days)).collect()}
-            empty = self.spark.createDataFrame([], StructType([f for f in self.schema(table).fields if f.name != "event_date"]))
-            for day in sorted(held):
-                empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path(table)}/event_date={day}")
+            self._change(table, dict.fromkeys(days))
 
     def declare(self, database_prefix: str = "") -> DataFrame:
         """Register the eight tables in the catalog under databases pdl, cl and dm, with the days they hold.
@@ -185,7 +231,12 @@ class Warehouse:
             name = f"`{database_prefix}{layer}`.{table}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_prefix}{layer}`")
             self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (event_date) LOCATION '{self.path(table)}'")
-            self.spark.sql(f"MSCK REPAIR TABLE {name}")
+            places = " ".join(
+                f"PARTITION (event_date = '{day}') LOCATION '{self.path(table)}/version={version}/event_date={day}'"
+                for day, version in sorted(self.entries().get(table, {}).items())
+            )
+            if places:
+                self.spark.sql(f"ALTER TABLE {name} ADD {places}")
 
             # One pass over the table; its single row of measures is then turned into a row per column.
             measures = [
@@ -202,5 +253,5 @@ class Warehouse:
         return reduce(DataFrame.unionByName, found)
 
     def days(self, table: str) -> DataFrame:
-        """day: the event_date partitions holding rows."""
-        return self.read(table).select(F.col("event_date").alias("day")).distinct()
+        """day: the days the table holds, from the manifest."""
+        return self.spark.createDataFrame([(day,) for day in sorted(self.entries().get(table, {}))], "day date")

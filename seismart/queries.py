@@ -344,6 +344,18 @@ def restate_feed_days(spark: SparkSession, tables_dir: str, days=None) -> DataFr
     return wh.staging().select(*STAGING_COLUMNS, "event_date")
 
 
+def report_restated_figures(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
+    """Publish the marts of what is staged, restate feed days (by default all), and return every figure that changed."""
+    t = Tables(spark, tables_dir)
+    wh = t.warehouse("restated-figures")
+    core.build_star(wh, t.places)
+    core.publish_marts(wh)
+    # These rows stay readable: a restatement replaces days, not files.
+    before = core.read_marts(wh)
+    restate(wh, t.requests, t.lines, t.places, days)
+    return marts.changed_figures(before, core.read_marts(wh))
+
+
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the star schema of all staged days in a new warehouse; returns the fact table."""
     t = Tables(spark, tables_dir)
