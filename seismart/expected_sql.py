@@ -834,3 +834,22 @@ BY_QUERY.update({
     "mart_history_by_week": MART_HISTORY_BY_WEEK,
     "quakes_near_places": QUAKES_NEAR_PLACES,
 })
+
+FOLLOW_FEED_WINDOWS = """
+WITH landed AS (
+    SELECT * FROM feed_requests WHERE http_status = 200
+    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY requested_at DESC, fetch_id DESC) = 1
+), sizes AS (
+    SELECT fetch_id, count(*) FILTER (WHERE line_no >= 1) AS n FROM feed_lines GROUP BY fetch_id
+), files AS (
+    SELECT starttime, endtime, count(*) AS landed_files, coalesce(sum(n), 0) AS data_lines
+    FROM landed LEFT JOIN sizes USING (fetch_id) GROUP BY starttime, endtime
+)
+SELECT starttime, endtime,
+       coalesce(max(landed_files), 0)::BIGINT AS landed_files, coalesce(max(data_lines), 0)::BIGINT AS data_lines,
+       count(DISTINCT object_key) FILTER (WHERE object_key NOT IN (SELECT object_key FROM landed)) AS missing_files
+FROM feed_requests LEFT JOIN files USING (starttime, endtime)
+GROUP BY starttime, endtime
+"""
+
+BY_QUERY["follow_feed_windows"] = FOLLOW_FEED_WINDOWS

@@ -118,8 +118,7 @@ def ignored_revisions(requests: DataFrame, lines: DataFrame, staging: DataFrame)
     staged = with_event_date(staging).select(
         "id", "event_date", *[F.col(c).alias(f"_s_{c}") for c in compared]
     )
-    landed_ids = landed.select("id").distinct()
-    pairs = staged.join(landed_ids, "id", "left_semi").join(landed, "id")
+    pairs = staged.join(landed, "id")
     diffs = F.filter(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_s_{c}")), F.lit(c)) for c in compared]),
         lambda x: x.isNotNull(),

@@ -27,8 +27,8 @@ the whole cluster, and events far from any place skip the small cells.
 
 Rounds are written out, so each reads its input once and the lineage stays
 short. Place-side tables are broadcast only when their row count, known
-before the join, is within a limit; otherwise both sides shuffle on the cell
-and adaptive execution splits hot cells.
+before the join, is within a limit; otherwise they are written out, both sides
+shuffle on the cell and adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismart.session import broadcast_if_at_most, materialize
+from seismart.session import broadcast_or_stored, materialize
 
 # Largest number of (place, cell) rows broadcast to every task.
 MAX_BROADCAST_PLACE_CELLS = 2_000_000
@@ -151,7 +151,7 @@ def _start_levels(points: DataFrame, candidates: DataFrame, coarse: float, n_spo
         .groupBy((F.col("_y") + F.col("_dy")).alias("_ccy"), (F.col("_x") + F.col("_dx")).alias("_ccx"))
         .agg(F.count("*").alias("_m"))
     )
-    around = broadcast_if_at_most(around, 9 * n_spots, MAX_BROADCAST_PLACE_CELLS)
+    around = broadcast_or_stored(around, 9 * n_spots, MAX_BROADCAST_PLACE_CELLS)
     located = points.withColumn("_ccy", _cell(F.col("_lat"), coarse)).withColumn("_ccx", _cell(F.col("_lon"), coarse))
     m = F.coalesce(F.col("_m"), F.lit(0)).cast("double")
     # Side s with (3s)^2 * m / (3c)^2 = TARGET_CANDIDATES, rounded down to a power-of-two multiple of c.
@@ -201,7 +201,7 @@ def nearest_place(
         if not active:
             break
         levels = {lvl: coarse * 2.0 ** lvl for lvl in active}
-        cells = broadcast_if_at_most(
+        cells = broadcast_or_stored(
             _multi_level_place_cells(candidates, levels), 9 * n_spots * len(levels), MAX_BROADCAST_PLACE_CELLS
         )
         probe = remaining.join(F.broadcast(_levels_frame(spark, levels)), "_lvl").select(

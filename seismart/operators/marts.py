@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seismart.session import materialize
+
 
 def place_day_counts(located: DataFrame) -> DataFrame:
     """date, region, country, n: events per day, region name and country code."""
@@ -54,10 +56,11 @@ def region_window_count(located: DataFrame) -> DataFrame:
 
     Written as an aggregate joined back to the events rather than a window
     partitioned by (date, region): the aggregate is partially combined before
-    its shuffle, so a region holding most of a day's events never lands in a
-    single task.
+    its shuffle. Both sides are written out first, which lets Spark split the
+    join where one region holds most of a day's events.
     """
-    groups = located.groupBy("date", "region").agg(F.count("*").cast("long").alias("earthquakes_count"))
+    located = materialize(located.select("id", "date", "region"))
+    groups = materialize(located.groupBy("date", "region").agg(F.count("*").cast("long").alias("earthquakes_count")))
     return located.select("id", "date", "region").join(groups, ["date", "region"]).select(
         "id", "date", "region", "earthquakes_count"
     )

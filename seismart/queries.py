@@ -436,6 +436,18 @@ def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return wh.read("raw_earthquakes")
 
 
+def follow_feed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the fetch log as a stream, land each request window's files, and report what every window brought."""
+    from seismart.streaming.feed_windows import follow_requests, window_report
+
+    t = Tables(spark, tables_dir)
+    root = fresh_dir(spark, "windows")
+    # A stream takes a single file only by pattern.
+    requests = spark.readStream.schema(t.requests.schema).parquet(f"{t.root}/feed_requests.parque[t]")
+    follow_requests(requests, t.lines, root)
+    return window_report(spark, root)
+
+
 def streaming_daily_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed lines through every layer of a new warehouse; returns the published marts."""
     from seismart.streaming.ingest_stream import run_ingest_stream

@@ -85,6 +85,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def broadcast_or_stored(df: DataFrame, rows: int, limit: int) -> DataFrame:
+    """``df`` as one side of a join: broadcast when its known row count ``rows`` is within ``limit``, else written out.
+
+    Spark splits hot keys only in joins whose two sides come straight from a
+    shuffle. An aggregate shuffles before it groups, so it has to be stored first.
+    """
+    return broadcast_if_at_most(df, rows, limit) if rows <= limit else materialize(df)
+
+
 def broadcast_if_at_most(df: DataFrame, rows: int, limit: int) -> DataFrame:
     """Mark ``df`` for broadcast when its known row count ``rows`` is within ``limit``."""
     from pyspark.sql import functions as F

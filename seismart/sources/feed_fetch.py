@@ -12,6 +12,10 @@ log fields, so a caller can append to both the fetch log and the line table.
 Any URL scheme that ``urllib`` opens works, including ``file://``, which
 lets tests and offline runs read prepared files.
 
+As a stream, the source's offset is the next day to request, so a query with a
+checkpoint goes on where it stopped. There a failed request is an error, and the
+day is requested again by the next run.
+
 A retried task fetches again and may receive different rows, so the result
 should be landed once (``land_files``) and read from the landing zone after.
 """
@@ -22,9 +26,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from seismart.session import materialize
+from seismart.sources.feed import HTTP_OK
 
 # http_status logged for a request that got no HTTP response (refused, timed out, missing file).
 NO_RESPONSE = 0
@@ -45,17 +50,17 @@ class FeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
         self.start = dt.date.fromisoformat(options["start"])
-        self.end = dt.date.fromisoformat(options["end"])
+        yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+        self.end = dt.date.fromisoformat(options["end"]) if "end" in options else yesterday
         self.parallel = max(1, int(options.get("maxParallel", "8")))
         self.timeout = float(options.get("timeoutSeconds", "60"))
         self.key_template = options.get("objectKey", "earthquakes/{day}.csv")
 
     def partitions(self):
-        days = []
-        d = self.start
-        while d <= self.end:
-            days.append(d.isoformat())
-            d += dt.timedelta(days=1)
+        return self.partitions_of(self.start, self.end)
+
+    def partitions_of(self, first: dt.date, last: dt.date) -> list[InputPartition]:
+        days = [(first + dt.timedelta(days=n)).isoformat() for n in range((last - first).days + 1)]
         groups = [days[i::self.parallel] for i in range(self.parallel)]
         return [_DaysPartition(g) for g in groups if g]
 
@@ -83,8 +88,30 @@ class FeedReader(DataSourceReader):
                 yield (key, start, day, end, requested, status, n, line)
 
 
+class FeedStreamReader(DataSourceStreamReader):
+    """The feed as a stream of request windows."""
+
+    def __init__(self, options: dict):
+        self.feed = FeedReader(options)
+
+    def initialOffset(self) -> dict:
+        return {"next": self.feed.start.isoformat()}
+
+    def latestOffset(self) -> dict:
+        return {"next": max(self.feed.start, self.feed.end + dt.timedelta(days=1)).isoformat()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return self.feed.partitions_of(dt.date.fromisoformat(start["next"]), dt.date.fromisoformat(end["next"]) - dt.timedelta(days=1))
+
+    def read(self, partition: InputPartition):
+        for row in self.feed.read(partition):
+            if row[5] != HTTP_OK:
+                raise OSError(f"the request for {row[2]} failed with status {row[5]}")
+            yield row
+
+
 class FeedDataSource(DataSource):
-    """``spark.read.format("quakefeed")`` with options url, start, end, maxParallel, timeoutSeconds."""
+    """``spark.read`` or ``readStream`` with ``format("quakefeed")`` and options url, start, end, maxParallel, timeoutSeconds."""
 
     @classmethod
     def name(cls):
@@ -96,6 +123,9 @@ class FeedDataSource(DataSource):
     def reader(self, schema):
         return FeedReader(self.options)
 
+    def streamReader(self, schema):
+        return FeedStreamReader(self.options)
+
 
 def fetch_feed(spark: SparkSession, url: str, start, end, max_parallel: int = 8,
                timeout_seconds: float = 60.0) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from seismart.functions.csv_fields import null_if_token, split_line
+from seismart.functions.numbers import is_decimal
 from seismart.functions.timestamps import parse_iso_timestamp
 from seismart.operators import quality
 from seismart.schemas import FEED_COLUMNS
@@ -159,3 +160,11 @@ def test_quoted_fields_keep_line_separators_but_not_their_quotes(spark):
 def test_zone_offsets_beyond_eighteen_hours_are_valid(spark):
     row = spark.createDataFrame([("2026-04-02T00:00:00+19:00",)], "v string").select(parse_iso_timestamp(F.col("v"))).first()
     assert str(row[0]) == "2026-04-01 05:00:00"
+
+
+def test_a_final_line_end_is_no_part_of_a_time_or_number(spark):
+    texts = ["2026-04-01T12:00:00Z", "2026-04-01T12:00:00Z\r", "2026-04-01T12:00:00Z\n", "5", "5\r", "5\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = rows.select(parse_iso_timestamp(F.col("t")).isNotNull().alias("time"), is_decimal(F.col("t")).alias("number")).collect()
+    assert [r.time for r in found] == [True] + [False] * 5
+    assert [r.number for r in found] == [False] * 3 + [True, False, False]
