@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,13 +29,13 @@ from pyspark.sql import functions as F
 from seismart.session import fresh_dir, materialize
 
 #: Parts of the corpus that are scanned in turn.
-SHARDS = 3
+SHARDS = 2
 #: Entries of the array that stands for all phrases; ten for each frequent phrase keep needless counting low.
 SLOT_BITS = 24
 #: Entries are sent between tasks in blocks, a byte each; higher sums stay at the most a byte can hold.
 BLOCK_BITS, MOST = 16, 255
 #: Bytes of text counted at a time in a task; a longer text is counted by itself.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 22
 NO_LANGUAGE = "und"
 
 NEVER = 255
@@ -44,17 +45,13 @@ _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 COUNTED = "lang string, words int, phrase string, n bigint, block int, sums binary"
 
 
-class _Numbers(dict):
-    """Numbers words in the order of their first occurrence; 0 stands between two pieces of text."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
-def split_words(texts: list[bytes]) -> list[bytes]:
-    """The words of the texts, A-Z lower-cased, with ``BREAK`` where no phrase may run across."""
-    return BREAK.join(texts).lower().translate(_PREPARED).replace(BREAK, b" \xff ").split()
+def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+    """The texts as numbers of words, A-Z lower-cased, and the words; 0 stands where no phrase may run across."""
+    text = BREAK.join(texts).lower().translate(_PREPARED).replace(BREAK, b" \xff ")
+    split = pc.ascii_split_whitespace(pa.array([text], pa.large_binary()).view(pa.large_string())).flatten().dictionary_encode()
+    words = split.dictionary.view(pa.large_binary()).to_pylist()
+    numbers = np.array([0 if w in (BREAK, b"") else n for n, w in enumerate(words, 1)], np.int64)
+    return numbers[split.indices.to_numpy()], [BREAK, *words]
 
 
 def _slots_of(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -90,11 +87,7 @@ class PhraseCounter:
 
     def count(self, lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         """Take in texts of one language; yields the counts of phrases in the columns of ``COUNTED``."""
-        numbers = _Numbers({BREAK: 0})
-        split = split_words(texts)
-        ids = np.fromiter(map(numbers.__getitem__, split), np.int64, len(split))
-        del split
-        vocabulary = list(numbers)
+        ids, vocabulary = numbered_words(texts)
         seed = xxhash.xxh64_intdigest(lang.encode())
         word_hash = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in vocabulary), np.uint64, len(vocabulary))
         slots = _slots_of(word_hash, self.bits)
@@ -140,7 +133,7 @@ class PhraseCounter:
         for block, part in enumerate(self.sums.reshape(-1, size)):
             if part.any():
                 yield pa.RecordBatch.from_pylist(
-                    [{"block": block, "sums": np.minimum(part, MOST).astype(np.uint8).tobytes()}],
+                    [{"block": block, "sums": zlib.compress(np.minimum(part, MOST).astype(np.uint8).tobytes(), 1)}],
                     pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64()), ("block", pa.int32()), ("sums", pa.binary())]),
                 )
 
@@ -175,9 +168,9 @@ def _added(blocks: DataFrame, enough: int) -> DataFrame:
         total = 0
         for batch in batches:
             for sums in batch.column("sums").to_pylist():
-                total = np.minimum(total + np.frombuffer(sums, np.uint8).astype(np.uint16), MOST)
+                total = np.minimum(total + np.frombuffer(zlib.decompress(sums), np.uint8).astype(np.uint16), MOST)
         reached = np.packbits(total >= enough).tobytes()
-        yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int32()), "sums": [total.astype(np.uint8).tobytes()], "reached": [reached]})
+        yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int32()), "sums": [zlib.compress(total.astype(np.uint8).tobytes(), 1)], "reached": [reached]})
 
     return blocks.groupBy("block").applyInArrow(add, "block int, sums binary, reached binary")
 
@@ -210,7 +203,7 @@ def frequent_phrases(
         blocks = new.where("sums IS NOT NULL").select("block", "sums")
         sums = materialize(_added(blocks if sums is None else blocks.union(sums.select("block", "sums")), min(least_count, MOST)))
         reached = np.zeros(len(frequent), bool)
-        for row in sums.select("block", "reached").toLocalIterator():
+        for row in sums.select("block", "reached").collect():
             reached[row.block * size : (row.block + 1) * size] = np.unpackbits(np.frombuffer(row.reached, np.uint8), count=size)
         reached &= frequent == NEVER
         if reached.any():
