@@ -11,6 +11,9 @@ phrase adds to one entry of an array of fixed size, which all tasks sum up.
 Only phrases whose entry has grown large enough are then counted by their text,
 again for a full cycle. Phrases that share an entry only make more phrases count;
 every count itself is exact.
+
+Texts are split into words once. The shards hold them as numbers, each chunk with
+the list of its own words, so that later scans read no text.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +46,11 @@ NEVER = 255
 BREAK = b"\xff"  # occurs in no UTF-8 text
 _PREPARED = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-COUNTED = "lang string, words int, phrase string, n bigint, block int, sums binary"
+CHUNKS = "lang string, vocabulary binary, ids binary, shard int"
+COUNTED = "lang string, words int, phrase string, n bigint, block int, sums binary, until int"
+_COUNTED = pa.schema(
+    [("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64()), ("block", pa.int32()), ("sums", pa.binary()), ("until", pa.int32())]
+)
 
 
 def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
@@ -50,7 +58,7 @@ def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     text = BREAK.join(texts).lower().translate(_PREPARED).replace(BREAK, b" \xff ")
     split = pc.ascii_split_whitespace(pa.array([text], pa.large_binary()).view(pa.large_string())).flatten().dictionary_encode()
     words = split.dictionary.view(pa.large_binary()).to_pylist()
-    numbers = np.array([0 if w in (BREAK, b"") else n for n, w in enumerate(words, 1)], np.int64)
+    numbers = np.array([0 if w in (BREAK, b"") else n for n, w in enumerate(words, 1)], np.int32)
     return numbers[split.indices.to_numpy()], [BREAK, *words]
 
 
@@ -70,32 +78,34 @@ class PhraseCounter:
     """Counts in one task what is due in one scan.
 
     ``frequent`` gives for each slot the scan after which it held enough. In
-    ``sums`` the slots of phrases that are not there yet add up.
+    ``sums`` the slots of phrases that are not there yet add up. ``until`` is the
+    last scan in which any phrase seen here is due, as far as known by now.
     """
 
     def __init__(self, scan: int, shards: int, longest: int, frequent: np.ndarray):
         self.scan, self.shards, self.longest, self.frequent = scan, shards, longest, frequent
         self.bits = len(frequent).bit_length() - 1
         self.sums = np.zeros(len(frequent), np.uint32)
+        self.until = scan
 
     def _due(self, begins: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of phrases that have begun: which add to their slot in this scan, and which are counted by their text."""
         since = self.frequent[slots].astype(np.int16)
         by_slot = (since == NEVER) & (begins + self.shards > self.scan)
-        first = np.maximum(since + 1, begins)
+        first = np.where(since == NEVER, begins, np.maximum(since + 1, begins))
+        self.until = max(self.until, int(first.max(initial=0)) + self.shards - 1)
         return by_slot, (since != NEVER) & (first + self.shards > self.scan)
 
-    def count(self, lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        """Take in texts of one language; yields the counts of phrases in the columns of ``COUNTED``."""
-        ids, vocabulary = numbered_words(texts)
+    def count(self, lang: str, ids: np.ndarray, vocabulary: list[bytes]) -> Iterator[pa.RecordBatch]:
+        """Take in numbered words of one language; yields the counts of phrases in the columns of ``COUNTED``."""
         seed = xxhash.xxh64_intdigest(lang.encode())
         word_hash = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in vocabulary), np.uint64, len(vocabulary))
         slots = _slots_of(word_hash, self.bits)
 
         def rows(size: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
             text, k = pa.array(phrases, pa.binary()).cast(pa.string()), len(phrases)
-            columns = [pa.array([lang] * k, pa.string()), pa.array(np.full(k, size, np.int32)), text, pa.array(n), pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n", "block", "sums"])
+            columns = [pa.array([lang] * k, pa.string()), pa.array(np.full(k, size, np.int32)), text, pa.array(n), pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary()), pa.nulls(k, pa.int32())]
+            return pa.RecordBatch.from_arrays(columns, schema=_COUNTED)
 
         n = np.bincount(ids, minlength=len(vocabulary))
         n[0] = 0
@@ -112,6 +122,9 @@ class PhraseCounter:
             whole = whole[:-1] & (ids[size - 1 :] != 0)
             hashes = hashes[:-1] * _STEP + word_hash[ids[size - 1 :]]
             begins = np.maximum(since[:-1], since[1:]) + 1
+            waiting = begins[whole & (begins > self.scan) & (begins < NEVER)]
+            if len(waiting):  # a longer phrase begins a scan later at most
+                self.until = max(self.until, int(waiting.max()) + self.shards - 1 + self.longest - size)
             begun = np.flatnonzero(whole & (begins <= self.scan))
             if not len(begun):
                 return
@@ -128,51 +141,73 @@ class PhraseCounter:
                 yield rows(size, [b" ".join([vocabulary[w] for w in row]) for row in words[first].tolist()], n)
 
     def blocks(self) -> Iterator[pa.RecordBatch]:
-        """The sums of all slots, without blocks that hold nothing."""
+        """The sums of all slots, without blocks that hold nothing; the first block always, as it tells ``until``."""
         size = 1 << min(BLOCK_BITS, self.bits)
         for block, part in enumerate(self.sums.reshape(-1, size)):
-            if part.any():
-                yield pa.RecordBatch.from_pylist(
-                    [{"block": block, "sums": zlib.compress(np.minimum(part, MOST).astype(np.uint8).tobytes(), 1)}],
-                    pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64()), ("block", pa.int32()), ("sums", pa.binary())]),
-                )
+            if block == 0 or part.any():
+                sums = zlib.compress(np.minimum(part, MOST).astype(np.uint8).tobytes(), 1)
+                yield pa.RecordBatch.from_pylist([{"block": block, "sums": sums, "until": self.until}], _COUNTED)
 
 
-def _scan(shard: DataFrame, scan: int, shards: int, frequent: np.ndarray, longest: int) -> DataFrame:
-    # Hardly any entry is set, so that the array takes little room on its way to the executors.
-    shared = shard.sparkSession.sparkContext.broadcast(zlib.compress(frequent.tobytes(), 1))
+def _numbered(rows: DataFrame, shards: int) -> DataFrame:
+    """The texts of ``rows`` (lang, text) in chunks of numbered words, dealt to the shards in turn."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PhraseCounter(scan, shards, longest, np.frombuffer(zlib.decompress(shared.value), np.uint8))
         waiting: dict[str, list[bytes]] = {}
         held: dict[str, int] = {}
+        turn = TaskContext.get().partitionId()
+
+        def chunk(lang: str) -> pa.RecordBatch:
+            nonlocal turn
+            turn += 1
+            ids, vocabulary = numbered_words(waiting.pop(lang))
+            del held[lang]
+            # No word holds a space.
+            row = {"lang": [lang], "vocabulary": [b" ".join(vocabulary)], "ids": [ids.tobytes()], "shard": pa.array([turn % shards], pa.int32())}
+            return pa.RecordBatch.from_pydict(row)
+
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 waiting.setdefault(lang, []).append(text)
                 held[lang] = held.get(lang, 0) + len(text)
                 if sum(held.values()) >= CHUNK_BYTES:
-                    most = max(held, key=held.get)
-                    del held[most]
-                    yield from counter.count(most, waiting.pop(most))
-        for lang, texts in waiting.items():
-            yield from counter.count(lang, texts)
+                    yield chunk(max(held, key=held.get))
+        for lang in list(waiting):
+            yield chunk(lang)
+
+    return rows.mapInArrow(run, CHUNKS)
+
+
+def _scan(shard: DataFrame, scan: int, shards: int, frequent: np.ndarray, longest: int) -> DataFrame:
+    # Hardly any entry is set, so that the array takes little room on its way to the executors.
+    shared = shard.sparkSession.sparkContext.broadcast(zlib.compress(frequent.tobytes(), 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = PhraseCounter(scan, shards, longest, np.frombuffer(zlib.decompress(shared.value), np.uint8))
+        for batch in batches:
+            for lang, vocabulary, ids in zip(*(batch.column(c) for c in ("lang", "vocabulary", "ids"))):
+                yield from counter.count(lang.as_py(), np.frombuffer(ids.as_buffer(), np.int32), vocabulary.as_py().split(b" "))
         yield from counter.blocks()
 
     return shard.mapInArrow(run, COUNTED)
 
 
 def _added(blocks: DataFrame, enough: int) -> DataFrame:
-    """(block, sums, reached): the sums of all tasks, and a bit for each slot that holds ``enough``."""
+    """(block, sums, reached, until): the sums of all tasks, a bit for each slot that holds ``enough``, and the last scan needed."""
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        total, until = 0, 0
         for batch in batches:
+            until = max(until, pc.max(batch.column("until")).as_py())
             for sums in batch.column("sums").to_pylist():
                 total = np.minimum(total + np.frombuffer(zlib.decompress(sums), np.uint8).astype(np.uint16), MOST)
         reached = np.packbits(total >= enough).tobytes()
-        yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int32()), "sums": [zlib.compress(total.astype(np.uint8).tobytes(), 1)], "reached": [reached]})
+        added = zlib.compress(total.astype(np.uint8).tobytes(), 1)
+        yield pa.RecordBatch.from_pydict(
+            {"block": pa.array([key[0].as_py()], pa.int32()), "sums": [added], "reached": [reached], "until": pa.array([until], pa.int32())}
+        )
 
-    return blocks.groupBy("block").applyInArrow(add, "block int, sums binary, reached binary")
+    return blocks.groupBy("block").applyInArrow(add, "block int, sums binary, reached binary, until int")
 
 
 def frequent_phrases(
@@ -187,32 +222,35 @@ def frequent_phrases(
     spark = docs.sparkSession
     folder = fresh_dir(spark, "shards")
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")
-    rows = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), text.alias("text"), shard.alias("shard"))
-    rows.write.partitionBy("shard").parquet(folder)
-    stored = spark.read.schema("lang string, text binary, shard int").parquet(folder)
+    rows = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), text.alias("text"))
+    _numbered(rows, shards).write.partitionBy("shard").parquet(folder)
+    stored = spark.read.schema(CHUNKS).parquet(folder)
 
     frequent = np.full(1 << slot_bits, NEVER, np.uint8)
     size = 1 << min(BLOCK_BITS, slot_bits)
     counted: list[DataFrame] = []
-    sums, scan, last = None, 0, shards - 1
-    while scan <= last:
-        part = stored.where(F.col("shard") == scan % shards).select("lang", "text")
+    sums, newest = None, 0
+    untils: list[int] = []
+    # The end has come when all shards were scanned since the last slot filled up and nothing in them is due any more.
+    while len(untils) < newest + shards or max(untils[-shards:]) >= len(untils):
+        scan = len(untils)
+        if scan >= NEVER:
+            raise ValueError("too many scans; use fewer shards")
+        part = stored.where(F.col("shard") == scan % shards).select("lang", "vocabulary", "ids")
         new = materialize(_scan(part, scan, shards, frequent, longest))
         counted.append(new.where("phrase IS NOT NULL").select("lang", "words", "phrase", "n"))
-        blocks = new.where("sums IS NOT NULL").select("block", "sums")
-        sums = materialize(_added(blocks if sums is None else blocks.union(sums.select("block", "sums")), min(least_count, MOST)))
-        reached = np.zeros(len(frequent), bool)
-        for row in sums.select("block", "reached").collect():
+        blocks = new.where("sums IS NOT NULL").select("block", "sums", "until")
+        earlier = [] if sums is None else [sums.select("block", "sums", F.lit(0).alias("until"))]
+        sums = materialize(_added(reduce(DataFrame.union, earlier, blocks), min(least_count, MOST)))
+        reached, until = np.zeros(len(frequent), bool), 0
+        for row in sums.select("block", "reached", "until").collect():
             reached[row.block * size : (row.block + 1) * size] = np.unpackbits(np.frombuffer(row.reached, np.uint8), count=size)
+            until = max(until, row.until)
+        untils.append(until)
         reached &= frequent == NEVER
         if reached.any():
-            # From here on each longer phrase may begin one scan after the one before, even if its own slot is no longer new.
-            last = scan + shards + longest - 2
-            if last >= NEVER:
-                raise ValueError("too many scans; use fewer shards")
             frequent[reached] = scan
-        scan += 1
+            newest = scan + 1
     total = reduce(DataFrame.union, counted).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
     return total.where(F.col("n") >= least_count)
 
