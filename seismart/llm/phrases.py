@@ -37,7 +37,7 @@ SHARDS = 2
 #: Entries of the array that stands for all phrases; ten for each frequent phrase keep needless counting low.
 SLOT_BITS = 24
 #: Entries are sent between tasks in blocks, a byte each; higher sums stay at the most a byte can hold.
-BLOCK_BITS, MOST = 16, 255
+BLOCK_BITS, MOST = 20, 255
 #: Bytes of text counted at a time in a task; a longer text is counted by itself.
 CHUNK_BYTES = 1 << 22
 NO_LANGUAGE = "und"
@@ -46,7 +46,7 @@ NEVER = 255
 BREAK = b"\xff"  # occurs in no UTF-8 text
 _PREPARED = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-CHUNKS = "lang string, vocabulary binary, ids binary, shard int"
+CHUNKS = "lang string, total bigint, vocabulary binary, ids binary, shard int"
 COUNTED = "lang string, words int, phrase string, n bigint, block int, sums binary, until int"
 _COUNTED = pa.schema(
     [("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64()), ("block", pa.int32()), ("sums", pa.binary()), ("until", pa.int32())]
@@ -149,8 +149,13 @@ class PhraseCounter:
                 yield pa.RecordBatch.from_pylist([{"block": block, "sums": sums, "until": self.until}], _COUNTED)
 
 
-def _numbered(rows: DataFrame, shards: int) -> DataFrame:
-    """The texts of ``rows`` (lang, text) in chunks of numbered words, dealt to the shards in turn."""
+def in_shards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", shards: int = SHARDS) -> DataFrame:
+    """The texts as stored chunks of numbered words, dealt to the shards in turn; ``total`` counts a chunk's words.
+
+    Null languages count as ``und`` and null texts as empty.
+    """
+    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    rows = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), text.alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
@@ -163,7 +168,7 @@ def _numbered(rows: DataFrame, shards: int) -> DataFrame:
             ids, vocabulary = numbered_words(waiting.pop(lang))
             del held[lang]
             # No word holds a space.
-            row = {"lang": [lang], "vocabulary": [b" ".join(vocabulary)], "ids": [ids.tobytes()], "shard": pa.array([turn % shards], pa.int32())}
+            row = {"lang": [lang], "total": [int(np.count_nonzero(ids))], "vocabulary": [b" ".join(vocabulary)], "ids": [ids.tobytes()], "shard": pa.array([turn % shards], pa.int32())}
             return pa.RecordBatch.from_pydict(row)
 
         for batch in batches:
@@ -175,7 +180,9 @@ def _numbered(rows: DataFrame, shards: int) -> DataFrame:
         for lang in list(waiting):
             yield chunk(lang)
 
-    return rows.mapInArrow(run, CHUNKS)
+    folder = fresh_dir(docs.sparkSession, "shards")
+    rows.mapInArrow(run, CHUNKS).write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(CHUNKS).parquet(folder)
 
 
 def _scan(shard: DataFrame, scan: int, shards: int, frequent: np.ndarray, longest: int) -> DataFrame:
@@ -210,22 +217,13 @@ def _added(blocks: DataFrame, enough: int) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(add, "block int, sums binary, reached binary, until int")
 
 
-def frequent_phrases(
-    docs: DataFrame, least_count: int, longest: int = 5, text_col: str = "text", lang_col: str = "lang", shards: int = SHARDS, slot_bits: int = SLOT_BITS
-) -> DataFrame:
+def frequent_phrases(stored: DataFrame, least_count: int, longest: int = 5, shards: int = SHARDS, slot_bits: int = SLOT_BITS) -> DataFrame:
     """(lang, words, phrase, n): all phrases of up to ``longest`` words that occur ``least_count`` times or more in a language.
 
-    Words are joined by single spaces. Null languages count as ``und`` and null
-    texts as empty. Repeated rows count each time. Of the slots, Spark's driver
-    gets one bit each.
+    ``stored`` comes from ``in_shards`` with as many shards. Words are joined by
+    single spaces. Repeated rows count each time. Of the slots, Spark's driver gets
+    one bit each.
     """
-    spark = docs.sparkSession
-    folder = fresh_dir(spark, "shards")
-    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), text.alias("text"))
-    _numbered(rows, shards).write.partitionBy("shard").parquet(folder)
-    stored = spark.read.schema(CHUNKS).parquet(folder)
-
     frequent = np.full(1 << slot_bits, NEVER, np.uint8)
     size = 1 << min(BLOCK_BITS, slot_bits)
     counted: list[DataFrame] = []
@@ -255,14 +253,6 @@ def frequent_phrases(
     return total.where(F.col("n") >= least_count)
 
 
-def word_totals(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """(lang, total): the number of words of each language."""
-    separators, blanks = ".,;:!?\n\x0b\x0c\r\t", " " * 11
-    spaced = F.trim(F.regexp_replace(F.translate(F.coalesce(text_col, F.lit("")), separators, blanks), " +", " "))
-    words = F.when(spaced == "", 0).otherwise(F.length(spaced) - F.length(F.replace(spaced, F.lit(" "), F.lit(""))) + 1)
-    return docs.groupBy(F.coalesce(lang_col, F.lit(NO_LANGUAGE)).alias("lang")).agg(F.sum(words.cast("bigint")).alias("total"))
-
-
 def collocations(
     docs: DataFrame, least_count: int = 100, longest: int = 5, most: int = 2000, absorbed_percent: int = 100,
     text_col: str = "text", lang_col: str = "lang", shards: int = SHARDS, slot_bits: int = SLOT_BITS,
@@ -276,8 +266,9 @@ def collocations(
     ``absorbed_percent`` of its occurrences. Ties go to the more frequent phrase,
     then to the first in byte order. No phrase often enough gives no rows.
     """
-    found = materialize(frequent_phrases(docs, least_count, longest, text_col, lang_col, shards, slot_bits))
-    totals = F.broadcast(materialize(word_totals(docs, text_col, lang_col)))  # a row for each language
+    stored = in_shards(docs, text_col, lang_col, shards)
+    found = materialize(frequent_phrases(stored, least_count, longest, shards, slot_bits))
+    totals = F.broadcast(stored.groupBy("lang").agg(F.sum("total").alias("total")))  # a row for each language
     words = F.split("phrase", " ")
     longer = found.where("words > 1").select("lang", "words", F.col("n").alias("a"), "phrase", words.alias("w"))
 
