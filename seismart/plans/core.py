@@ -125,32 +125,31 @@ def publish_marts(
 def publish_history(warehouse: Warehouse, days: Iterable | None = None) -> list:
     """Bring the weekly and monthly marts up to date; returns the (period, date) pairs written.
 
-    Takes the periods of ``days``, or else those whose total differs from the
-    sum of their published days, so a rerun writes nothing. Regions and
-    countries come from dim_location, since the daily mart only keeps each
-    day's busiest region.
+    Takes the periods of ``days``, or else those with a day whose locations were
+    published or replaced since the history last showed them, so a rerun writes
+    nothing. Regions and countries come from dim_location, since the daily mart
+    only keeps each day's busiest region; only the days of those periods are read.
     """
-    published = warehouse.read("all_count")
-    dated = published.select("event_date", "earthquakes_count", F.explode(marts.periods_of(F.col("event_date"))).alias("p"))
-    if days is None:
-        stored = warehouse.history().where(F.col("mart") == "all_count").select("period", "date", F.col("earthquakes_count").alias("_stored"))
-        sums = dated.groupBy("p.period", "p.date").agg(F.sum("earthquakes_count").alias("_sum"))
-        stale = sums.join(stored, ["period", "date"], "left").where(~F.col("_sum").eqNullSafe(F.col("_stored"))).select("period", "date")
-    else:
-        stale = dated.where(F.col("event_date").isin(list(days))).select("p.*").distinct()
-    # One row per week and month of the calendar.
-    stale = materialize(stale)
-    held = published.select("event_date").distinct()
+    shown, current = warehouse.history_days()
+    changed = set(days) & set(current) if days is not None else {d for d in shown.keys() | current.keys() if shown.get(d) != current.get(d)}
+    if not changed:
+        return []
+    spark = warehouse.spark
+    period = F.explode(marts.periods_of(F.col("event_date"))).alias("p")
+    stale = spark.createDataFrame([(d,) for d in sorted(changed)], "event_date date").select(period).select("p.*").distinct()
+    held = spark.createDataFrame([(d,) for d in sorted(current)], "event_date date").select("event_date", period).select("event_date", "p.*")
+    # One row per day, week and month of the calendar.
+    taken = held.join(stale, ["period", "date"]).collect()
+    periods = F.broadcast(spark.createDataFrame(taken, "period string, date string, event_date date"))
     counts = (
-        warehouse.read("dim_location").groupBy("event_date", "region", "country").agg(F.count("*").alias("n"))
-        .join(F.broadcast(held), "event_date", "left_semi")
-        .select("region", "country", "n", F.explode(marts.periods_of(F.col("event_date"))).alias("p"))
-        .select("p.*", "region", "country", "n")
-        .join(F.broadcast(stale), ["period", "date"], "left_semi")
+        warehouse.read("dim_location").where(F.col("event_date").isin(sorted({r.event_date for r in taken})))
+        .groupBy("event_date", "region", "country").agg(F.count("*").alias("n"))
+        .join(periods, "event_date").select("period", "date", "region", "country", "n")
     )
-    written = sorted((r[0], r[1]) for r in stale.collect())
+    written = sorted({(r.period, r.date) for r in taken})
     if written:
         warehouse.write_history(marts.period_marts(counts))
+    warehouse.mark_history({day: current.get(day) for day in changed})
     return written
 
 

@@ -17,13 +17,14 @@ as the seed plus the days loaded here; a day loaded here replaces the seed's.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.errors import AnalysisException
@@ -31,6 +32,7 @@ from pyspark.errors import AnalysisException
 from seismart.operators.days import with_event_date
 from seismart.plans.manifest import Entries, Manifest
 from seismart.session import materialize
+from seismart.sources.committed_files import open_folder
 from seismart.schemas import (
     ALL_COUNT_SCHEMA,
     CORE_LENGTH_LIMITS,
@@ -68,6 +70,16 @@ REJECTED_SCHEMA = "fetch_id long, line_no int, id string, rule string, column_na
 QUARANTINE_SCHEMA = "object_key string, fetch_id long, line_no int, line string, faults array<string>, feed_date date"
 HISTORY_SCHEMA = "mart string, country string, region string, earthquakes_count long, period string, date string"
 
+#: Bloom filters of ids, so exact that a thousand unknown ids hardly ever cause a read.
+ID_FILTER = {
+    "parquet.bloom.filter.enabled#id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.fpp#id": "0.00001",
+    "parquet.bloom.filter.max.bytes": str(4 << 20),
+}
+
+LOADS_SCHEMA = "table_name string, version string, row_count long, days array<date>"
+
 CORE_TABLES = ("dim_location", "dim_magnitude", "fact_earthquakes", "dim_time")
 MART_TABLES = ("country_count", "region_count", "all_count")
 # A day counts as built while dim_time holds it and as published while all_count does.
@@ -134,9 +146,9 @@ class Warehouse:
         folders = [f"{self.path(table)}/version={version}/event_date={day}" for day, version in sorted(held.items())]
         return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders).select(*schema.fieldNames())
 
-    def _read_or_empty(self, path: str, schema: StructType | str) -> DataFrame:
+    def _read_or_empty(self, path: str, schema: StructType | str, form: str = "parquet") -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(schema).format(form).load(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
@@ -168,14 +180,42 @@ class Warehouse:
         return seed.select(*STAGING_TABLE_SCHEMA.fieldNames()).unionByName(loaded)
 
     def write_days(self, df: DataFrame, table: str) -> None:
-        """Replace the days present in ``df``; other days stay untouched."""
+        """Replace the days present in ``df``; other days stay untouched.
+
+        A small day becomes one file and a huge one several. Rows are counted while
+        they are written; ``loads`` lists the counts.
+        """
         version = uuid.uuid4().hex
         folder = f"{self.path(table)}/version={version}"
-        df.select(*self.schema(table).fieldNames()).write.partitionBy("event_date").parquet(folder)
+        written = Observation()
+        # Counted after the shuffle: a task there counts once, however often it runs.
+        rows = df.select(*self.schema(table).fieldNames()).hint("rebalance", F.col("event_date")).observe(written, F.count("*").alias("rows"))
+        writer = rows.write.partitionBy("event_date")
+        if table == "raw_earthquakes":
+            writer = writer.options(**ID_FILTER)
+        writer.parquet(folder)
         files = self.spark.read.schema(self.schema(table)).parquet(folder).inputFiles()
         days = {match[1] for file in files if (match := re.search(r"/event_date=(\d+-\d\d-\d\d)/", file))}
+        self._log_load({"table_name": table, "version": version, "row_count": written.get.get("rows", 0), "days": sorted(days)})
         self._change(table, {dt.date.fromisoformat(day): version for day in days})
 
+    def _log_load(self, load: dict) -> None:
+        system, folder = open_folder(f"{self.root}/loads")
+        system.create_dir(folder, recursive=True)
+        with system.open_output_stream(f"{folder}/{load['version']}.json") as file:
+            file.write(json.dumps(load).encode())
+
+    def loads(self) -> DataFrame:
+        """table_name, row_count, days, days_held: every load, with the rows it wrote and their days.
+
+        ``days_held`` counts the days that the table still takes from this load:
+        fewer once later loads replaced some, none if the load never became visible.
+        """
+        versions = [(table, version) for table, days in self.entries().items() for version in days.values()]
+        held = self.spark.createDataFrame(versions, "table_name string, version string").groupBy("table_name", "version").agg(F.count("*").alias("days_held"))
+        rows = self._read_or_empty(f"{self.root}/loads", LOADS_SCHEMA, "json").join(held, ["table_name", "version"], "left")
+        return rows.select("table_name", "row_count", "days", F.coalesce("days_held", F.lit(0)).alias("days_held"))
+
     def write_rejected(self, violations: DataFrame) -> None:
         """Replace the report of the feed days present in ``violations``."""
         _overwrite_partitions(violations, f"{self.root}/pdl/rejected_days", "feed_date")
@@ -203,6 +243,16 @@ class Warehouse:
         """Replace the periods present in ``rows``; other weeks and months stay untouched."""
         _overwrite_partitions(rows, f"{self.root}/dm/mart_history", "period", "date")
 
+    def history_days(self) -> tuple[dict[dt.date, str], dict[dt.date, str]]:
+        """(shown, current): the versions of each published day's locations that the history was made from, and those held now."""
+        entries = self.entries()
+        located = entries.get("dim_location", {})
+        return entries.get("mart_history", {}), {day: located[day] for day in entries.get("all_count", {}) if day in located}
+
+    def mark_history(self, days: dict[dt.date, str | None]) -> None:
+        """Note that the history now shows the given versions of ``days``."""
+        self._change("mart_history", days)
+
     def history(self) -> DataFrame:
         """period, date, mart, country, region, earthquakes_count: the marts by week and month."""
         rows = self._read_or_empty(f"{self.root}/dm/mart_history", HISTORY_SCHEMA)

@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Lists of so many values reach a Parquet scan, which then skips what holds none of them.
+LISTED_VALUES = 1_000
+
 #: Scans of fewer tasks are small enough to be dealt out again.
 SMALL_SCAN_TASKS = 8
 
@@ -22,6 +25,7 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(LISTED_VALUES),
 }
 
 
