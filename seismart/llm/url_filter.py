@@ -58,16 +58,28 @@ def given_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
     return F.greatest(*fitting, F.lit(None), F.lit(None)) if fitting else F.lit(None).cast("struct<size:int,rule:string,verdict:string>")
 
 
+def _together(rows: DataFrame) -> DataFrame:
+    """(token, same): for each token of ``rows`` (id, tokens) all tokens that occur in exactly the same rows, sorted."""
+    places = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")]
+    tokens = rows.select("id", F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").agg(*places)
+    return tokens.groupBy("n", "x", "y").agg(F.array_sort(F.collect_list("token")).alias("same")).select(F.col("same")[0].alias("token"), "same")
+
+
 def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """Rules (tokens, confidence, anchor) from rows (tokens, bad).
 
     A rule goes if another with fewer of its tokens is at least as reliable.
     The anchor is the token of the rule that the fewest labelled URLs have.
+    Tokens that occur in exactly the same labelled URLs count as one, and a rule
+    names all of them; so a long title that many URLs share makes one rule.
     Without labelled rows, or where nothing is reliable, there are no rules.
     """
-    rows = materialize(labelled.where("tokens IS NOT NULL").select("tokens", "bad"))
+    whole = materialize(labelled.where("tokens IS NOT NULL").select(F.monotonically_increasing_id().alias("id"), "tokens", "bad"))
+    together = materialize(_together(whole))
+    one_each = whole.select("id", "bad", F.explode("tokens").alias("token")).join(together.select("token"), "token")
+    rows = materialize(one_each.groupBy("id", "bad").agg(F.collect_set("token").alias("tokens")).select("tokens", "bad"))
     bad = rows.where("bad").select("tokens")
-    least = max(1, min(LEAST_URLS, math.ceil(support * rows.count())))
+    least = max(1, min(LEAST_URLS, math.ceil(support * whole.count())))
     # Half a URL less, so that rounding never asks for one more.
     mined = FPGrowth(itemsCol="tokens", minSupport=min(1.0, (least - 0.5) / max(bad.count(), 1))).fit(bad)
     sets = materialize(mined.freqItemsets.where(F.col("freq") >= least).select(F.col("items").alias("needed"), "freq"))
@@ -86,7 +98,9 @@ def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence:
         .where((F.size("fewer") < F.size("tokens")) & (F.col("as_good") >= F.col("confidence")) & (F.size(F.array_except("fewer", "tokens")) == 0))
         .select("tokens").distinct()
     )
-    return materialize(rules.join(covered, "tokens", "left_anti"))
+    kept = rules.join(covered, "tokens", "left_anti").select(F.col("tokens").alias("mined"), "confidence", "anchor", F.explode("tokens").alias("token"))
+    named = kept.join(together, "token").groupBy("mined", "confidence", "anchor").agg(F.flatten(F.collect_list("same")).alias("tokens"))
+    return materialize(named.select("tokens", "confidence", "anchor"))
 
 
 def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
