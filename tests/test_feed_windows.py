@@ -43,6 +43,20 @@ def test_order_batches_and_stops_do_not_matter(spark, scratch_dir, monkeypatch):
     assert report(spark, f"{scratch_dir}/stream") == report(spark, f"{scratch_dir}/once")
 
 
+def test_a_stream_lands_files_in_a_session_that_never_landed_any(spark, scratch_dir):
+    """Made-up request and file."""
+    new = spark.newSession()
+    new.conf.set("spark.sql.session.timeZone", "UTC")
+    new.createDataFrame(
+        [(1, "a.csv", "2026-04-01", "2026-04-01", "2026-04-02", "2026-04-02", 200)],
+        "fetch_id long, object_key string, feed_date string, starttime string, endtime string, requested_at string, http_status int",
+    ).write.parquet(f"{scratch_dir}/log")
+    lines = new.createDataFrame([(1, 0, "id"), (1, 1, "x")], "fetch_id long, line_no int, line string")
+    stream = new.readStream.schema(new.read.parquet(f"{scratch_dir}/log").schema).parquet(f"{scratch_dir}/log")
+    feed_windows.follow_requests(stream, lines, f"{scratch_dir}/root")
+    assert report(new, f"{scratch_dir}/root") == [("2026-04-01", "2026-04-02", 1, 1, 0)]
+
+
 def test_a_failed_window_is_requested_again(spark, scratch_dir):
     """Made-up files, one per day, served through file:// URLs; the second day is missing at first."""
     feed, root = f"{scratch_dir}/feed", f"{scratch_dir}/root"
