@@ -3,6 +3,10 @@
 Events are first summed up in small cells, so a swarm of any size is one row a
 cell. A place takes the summary of every cell that lies wholly within its
 radius; only the events of cells on the rim are measured one by one.
+
+Events are numbered from the strongest on, so that a place's strongest event is
+the lowest number. Spark sums up numbers in place, while it would have to sort
+all pairs of a place and an event to find the least of a longer key.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 
 from seismart.operators.geo import valid_coordinates
 from seismart.operators.sphere import AXES, cell, cells_within, great_circle_km, position, straight_km
+from seismart.operators.star import ordinal_within
 
 #: Small cells per radius, along one axis.
 CELLS_PER_RADIUS = 6
@@ -31,13 +36,14 @@ def events_near_places(events: DataFrame, places: DataFrame, radius_km: float =
     block = reach * 2
     small, large = [f"_{a}" for a in AXES], [f"_block_{a}" for a in AXES]
 
-    strength = F.struct(
-        (-F.col("mag")).alias("order"), (-F.unix_micros(F.col("time").cast("timestamp"))).alias("age"), "id", "mag"
-    )
     has_mag = F.col("mag").isNotNull() & ~F.isnan("mag")
+    usable = events.where(valid_coordinates(F.col("latitude"), F.col("longitude"))).select(
+        "id", "mag", "latitude", "longitude", "time", F.lit(0).alias("_all"),
+        (-F.when(has_mag, F.col("mag"))).alias("_order"), (-F.unix_micros(F.col("time").cast("timestamp"))).alias("_age"),
+    )
+    ranked = ordinal_within(usable, "_all", ["_order", "_age", "id"], "_rank")
     points = (
-        events.where(valid_coordinates(F.col("latitude"), F.col("longitude")))
-        .select("latitude", "longitude", "time", F.when(has_mag, strength).alias("best"), *position(F.col("latitude"), F.col("longitude")))
+        ranked.select("latitude", "longitude", "time", F.when(has_mag, F.col("_rank")).alias("best"), *position(F.col("latitude"), F.col("longitude")))
         .select("latitude", "longitude", "time", "best", *[cell(F.col(a), side).alias(c) for a, c in zip(AXES, small)])
     )
     centre = {a: (F.col(c) + 0.5) * side for a, c in zip(AXES, small)}
@@ -67,10 +73,11 @@ def events_near_places(events: DataFrame, places: DataFrame, radius_km: float =
     found = whole.unionByName(measured).groupBy("place_id").agg(
         F.sum("n").alias("n"), F.min("best").alias("best"), F.max("last").alias("last_time")
     )
-    return spots.join(found, "place_id", "left").select(
+    strongest = ranked.select(F.col("_rank").alias("best"), F.col("id").alias("strongest_id"), F.col("mag").alias("strongest_mag"))
+    return spots.join(found, "place_id", "left").join(strongest, "best", "left").select(
         "place_id",
         F.coalesce("n", F.lit(0)).cast("long").alias("earthquakes_count"),
-        F.col("best.id").alias("strongest_id"),
-        F.col("best.mag").alias("strongest_mag"),
+        "strongest_id",
+        "strongest_mag",
         "last_time",
     )

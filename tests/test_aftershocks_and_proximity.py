@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from seismart.operators.aftershocks import mainshocks
 from seismart.operators.proximity import events_near_places
@@ -80,3 +81,11 @@ def test_events_near_places_match_all_pairs(spark, radius):
         spark.createDataFrame(events, SCHEMA), spark.createDataFrame(places, "place_id long, lat double, lon double"), radius
     )
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_summing_up_places_sorts_no_pairs(spark):
+    events = spark.createDataFrame([("a", 1.0, 1.0, 5.0)], "id string, latitude double, longitude double, mag double").withColumn("time", F.lit("2026-04-01").cast("timestamp_ntz"))
+    places = spark.createDataFrame([(1, 1.0, 1.0)], "place_id long, lat double, lon double")
+    near = events_near_places(events, places)
+    assert "SortAggregate" not in near._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[:4] for r in near.collect()] == [(1, 1, "a", 5.0)]
