@@ -139,3 +139,19 @@ def test_most_events_in_one_cell_without_broadcast(spark, monkeypatch):
     points = spark.createDataFrame(events, "id string, latitude double, longitude double")
     found = {r.id: r.place_id for r in geo.nearest_place(points, spark.createDataFrame(places, PLACE_SCHEMA)).collect()}
     assert found == _brute(events, places)
+
+
+def test_events_far_from_a_dense_cluster_take_no_more_steps(spark, monkeypatch):
+    """However far the nearest of many tiles is, it is found in the same few steps."""
+    rng = np.random.default_rng(5)
+    places = [(n, float(lat), float(lon), "A", "AA") for n, (lat, lon) in enumerate(rng.normal((10, 20), 0.5, (600, 2)))] + [(9_000, -80.0, -170.0, "B", "BB")]
+    events = [(f"e{n}", float(lat), float(lon)) for n, (lat, lon) in enumerate(rng.uniform((-90, -180), (90, 180), (80, 2)))]
+    steps, store = [], geo.materialize
+    monkeypatch.setattr(geo, "materialize", lambda df: steps.append(1) or store(df))
+    monkeypatch.setattr(geo, "TILE_PLACES", 20, raising=False)
+    monkeypatch.setattr(geo, "TILE_EVENTS", 7, raising=False)
+    found = geo.nearest_place(
+        spark.createDataFrame(events, "id string, latitude double, longitude double"), spark.createDataFrame(places, PLACE_SCHEMA)
+    )
+    assert {r.id: r.place_id for r in found.collect()} == _brute(events, places)
+    assert len(steps) <= 5
