@@ -155,3 +155,17 @@ def test_events_far_from_a_dense_cluster_take_no_more_steps(spark, monkeypatch):
     )
     assert {r.id: r.place_id for r in found.collect()} == _brute(events, places)
     assert len(steps) <= 5
+
+
+def test_points_meet_only_tiles_near_them():
+    """With many tiles, a point is compared with those that a square around it touches and no others."""
+    rng = np.random.default_rng(2)
+    tiles = geo.Tiles(np.linspace(-80, 80, 39), [np.sort(rng.uniform(-180, 180, 49)) for _ in range(40)])
+    lat, lon = rng.uniform(-90, 90, 300), rng.uniform(-180, 180, 300)
+    point, tile = tiles.within(lat, lon, np.full(300, 1.0))
+    touched = (
+        (tiles.south <= lat[:, None] + 1) & (tiles.north > lat[:, None] - 1) & (tiles.west <= lon[:, None] + 1) & (tiles.east > lon[:, None] - 1)
+    )
+    assert sorted(zip(point, tile)) == sorted(zip(*np.nonzero(touched)))
+    assert len(point) < 300 * 8
+    assert touched[np.arange(300), tiles.of(lat, lon)].all()
