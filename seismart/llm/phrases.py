@@ -40,6 +40,8 @@ SLOT_BITS = 24
 BLOCK_BITS, MOST = 20, 255
 #: Bytes of text counted at a time in a task; a longer text is counted by itself.
 CHUNK_BYTES = 1 << 22
+#: Counts that a task holds to add up those of several chunks before it hands them on.
+HELD_COUNTS = 1 << 18
 NO_LANGUAGE = "und"
 
 NEVER = 255
@@ -185,15 +187,38 @@ def in_shards(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     return docs.sparkSession.read.schema(CHUNKS).parquet(folder)
 
 
+def added_up(counts: Iterator[pa.RecordBatch], most: int = HELD_COUNTS) -> Iterator[pa.RecordBatch]:
+    """The counts of phrases with equal phrases added up, as far as ``most`` rows held at a time allow."""
+    def total() -> pa.Table:
+        sums = pa.Table.from_batches(held, _COUNTED).group_by(["lang", "words", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        columns = {"lang": sums["lang"], "words": sums["words"], "phrase": sums["phrase"], "n": sums["n_sum"]}
+        return pa.table([columns.get(f.name, pa.nulls(len(sums), f.type)) for f in _COUNTED], _COUNTED)
+
+    held: list[pa.RecordBatch] = []
+    rows = 0
+    for batch in counts:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= most:
+            held = total().to_batches()
+            rows = sum(map(len, held))
+            if 2 * rows > most:  # hardly any phrase came up again
+                yield from held
+                held, rows = [], 0
+    yield from total().to_batches()
+
+
 def _scan(shard: DataFrame, scan: int, shards: int, frequent: np.ndarray, longest: int) -> DataFrame:
     # Hardly any entry is set, so that the array takes little room on its way to the executors.
     shared = shard.sparkSession.sparkContext.broadcast(zlib.compress(frequent.tobytes(), 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(scan, shards, longest, np.frombuffer(zlib.decompress(shared.value), np.uint8))
-        for batch in batches:
-            for lang, vocabulary, ids in zip(*(batch.column(c) for c in ("lang", "vocabulary", "ids"))):
-                yield from counter.count(lang.as_py(), np.frombuffer(ids.as_buffer(), np.int32), vocabulary.as_py().split(b" "))
+        chunks = (chunk for batch in batches for chunk in zip(*(batch.column(c) for c in ("lang", "vocabulary", "ids"))))
+        yield from added_up(
+            counts for lang, vocabulary, ids in chunks
+            for counts in counter.count(lang.as_py(), np.frombuffer(ids.as_buffer(), np.int32), vocabulary.as_py().split(b" "))
+        )
         yield from counter.blocks()
 
     return shard.mapInArrow(run, COUNTED)

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,16 @@ def test_no_rows_and_equal_hashes(spark, monkeypatch):
     words = phrases.np.array([[1, 2], [3, 4], [1, 2]])
     first, n = phrases._grouped(words, phrases.np.zeros(3, "u8"))
     assert sorted(zip(first.tolist(), n.tolist())) == [(0, 2), (1, 1)]
+
+
+def test_counts_of_several_chunks_are_added_up():
+    """A phrase that comes up in every chunk leaves the task as one row, not one for each chunk."""
+    def chunk(*texts):
+        rows = [{"lang": "en", "words": len(p.split()), "phrase": p, "n": 2} for p in texts]
+        return pa.RecordBatch.from_pylist(rows, phrases._COUNTED)
+
+    chunks = [chunk("in the", "of") for _ in range(50)] + [chunk(*(f"w{n}" for n in range(9)))]
+    for most in (1000, 8):
+        rows = [row for batch in phrases.added_up(iter(chunks), most) for row in batch.to_pylist()]
+        assert sum(row["n"] for row in rows if row["phrase"] == "in the") == 100
+        assert len(rows) == 11
