@@ -168,3 +168,12 @@ def test_a_final_line_end_is_no_part_of_a_time_or_number(spark):
     found = rows.select(parse_iso_timestamp(F.col("t")).isNotNull().alias("time"), is_decimal(F.col("t")).alias("number")).collect()
     assert [r.time for r in found] == [True] + [False] * 5
     assert [r.number for r in found] == [False] * 3 + [True, False, False]
+
+
+def test_a_line_is_split_once_however_often_a_filter_names_its_fields(spark):
+    requests = spark.sql("SELECT 1L fetch_id, 'a.csv' object_key, DATE'2026-04-01' feed_date, TIMESTAMP'2026-04-02 00:00:00' requested_at, 200 http_status")
+    lines = spark.sql("SELECT 1L fetch_id, n line_no, IF(n = 0, 'time,id', concat('2026-04-0', n, 'T00:00:00Z,e', n)) line FROM VALUES (0), (1), (2) AS t(n)")
+    batch = quality.day_batches(feed.parse_feed_lines(requests, lines)).select("feed_date", "id")
+    assert [row.id for row in batch.collect()] == ["e1"]
+    on_lines = [step for step in batch._jdf.queryExecution().optimizedPlan().toString().splitlines() if "regexp_extract_all" in step and "array_position" not in step]
+    assert sum(step.count("regexp_extract_all") for step in on_lines) <= 2
