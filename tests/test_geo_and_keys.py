@@ -169,3 +169,17 @@ def test_points_meet_only_tiles_near_them():
     assert sorted(zip(point, tile)) == sorted(zip(*np.nonzero(touched)))
     assert len(point) < 300 * 8
     assert touched[np.arange(300), tiles.of(lat, lon)].all()
+
+
+def test_keys_are_stored_only_with_columns_that_are_used(spark):
+    staged = spark.sql("SELECT 'a' id, TIMESTAMP_NTZ'2026-04-01 10:00:00' time, 'us' net, 'x' place, 1.0D mag")
+    assert star.keyed_events(staged).columns == ["event_date", "id", "time", "place", "mag", "k"]
+    assert star.keyed_events(staged, ()).columns == ["event_date", "id", "time", "k"]
+
+
+def test_points_are_not_computed_twice_to_deal_them_to_tiles(spark):
+    """Dealing by range would run everything before it a second time, to find the ranges."""
+    points = spark.range(9).selectExpr("id", "id % 3 AS _tile", "1.0D AS _lat", "2.0D AS _lon")
+    packed = geo._packed(points)
+    assert "rangepartitioning" not in packed._jdf.queryExecution().executedPlan().toString()
+    assert sorted(x for row in packed.collect() for x in row.id) == list(range(9))
