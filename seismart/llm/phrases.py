@@ -18,6 +18,7 @@ the list of its own words, so that later scans read no text.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from functools import reduce
@@ -40,6 +41,9 @@ SLOT_BITS = 24
 BLOCK_BITS, MOST = 20, 255
 #: Bytes of text counted at a time in a task; a longer text is counted by itself.
 CHUNK_BYTES = 1 << 22
+#: Chunks that a task takes before further tasks are opened, once all cores have work. Each task hands on a count of every phrase it meets,
+#: so many small tasks would hand on the same frequent phrases over and over.
+TASK_CHUNKS = 64
 #: Counts that a task holds to add up those of several chunks before it hands them on.
 HELD_COUNTS = 1 << 18
 NO_LANGUAGE = "und"
@@ -87,7 +91,7 @@ class PhraseCounter:
     def __init__(self, scan: int, shards: int, longest: int, frequent: np.ndarray):
         self.scan, self.shards, self.longest, self.frequent = scan, shards, longest, frequent
         self.bits = len(frequent).bit_length() - 1
-        self.sums = np.zeros(len(frequent), np.uint32)
+        self.sums = np.zeros(len(frequent), np.uint8)
         self.until = scan
 
     def _due(self, begins: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +102,11 @@ class PhraseCounter:
         self.until = max(self.until, int(first.max(initial=0)) + self.shards - 1)
         return by_slot, (since != NEVER) & (first + self.shards > self.scan)
 
+    def _add(self, slots: np.ndarray, n: np.ndarray | None = None) -> None:
+        """Add up occurrences by slot, ``n`` for each entry of ``slots`` or else one, up to the most a byte can hold."""
+        slots, group = np.unique(slots, return_inverse=True)
+        self.sums[slots] = np.minimum(self.sums[slots] + np.bincount(group, n, len(slots)), MOST).astype(np.uint8)
+
     def count(self, lang: str, ids: np.ndarray, vocabulary: list[bytes]) -> Iterator[pa.RecordBatch]:
         """Take in numbered words of one language; yields the counts of phrases in the columns of ``COUNTED``."""
         seed = xxhash.xxh64_intdigest(lang.encode())
@@ -112,7 +121,7 @@ class PhraseCounter:
         n = np.bincount(ids, minlength=len(vocabulary))
         n[0] = 0
         by_slot, by_text = self._due(np.zeros(len(n), np.int16), slots)
-        np.add.at(self.sums, slots[by_slot], n[by_slot].astype(np.uint32))
+        self._add(slots[by_slot], n[by_slot])
         chosen = np.flatnonzero(by_text & (n > 0))
         yield rows(1, [vocabulary[i] for i in chosen.tolist()], n[chosen])
 
@@ -135,7 +144,7 @@ class PhraseCounter:
             since = np.full(len(begins), NEVER, np.int16)
             since[begun] = np.maximum(self.frequent[slots], began)
             by_slot, by_text = self._due(began, slots)
-            np.add.at(self.sums, slots[by_slot], 1)
+            self._add(slots[by_slot])
             at = begun[by_text]
             if len(at):
                 words = ids[at[:, None] + np.arange(size)]
@@ -147,7 +156,7 @@ class PhraseCounter:
         size = 1 << min(BLOCK_BITS, self.bits)
         for block, part in enumerate(self.sums.reshape(-1, size)):
             if block == 0 or part.any():
-                sums = zlib.compress(np.minimum(part, MOST).astype(np.uint8).tobytes(), 1)
+                sums = zlib.compress(part.tobytes(), 1)
                 yield pa.RecordBatch.from_pylist([{"block": block, "sums": sums, "until": self.until}], _COUNTED)
 
 
@@ -208,6 +217,12 @@ def added_up(counts: Iterator[pa.RecordBatch], most: int = HELD_COUNTS) -> Itera
     yield from total().to_batches()
 
 
+def in_large_tasks(shard: DataFrame, chunks: int) -> DataFrame:
+    """The shard's ``chunks`` dealt to as few tasks as keep all cores busy, or more if a task would get over ``TASK_CHUNKS``."""
+    cores = shard.sparkSession.sparkContext.defaultParallelism
+    return shard.coalesce(max(cores, math.ceil(chunks / TASK_CHUNKS)))
+
+
 def _scan(shard: DataFrame, scan: int, shards: int, frequent: np.ndarray, longest: int) -> DataFrame:
     # Hardly any entry is set, so that the array takes little room on its way to the executors.
     shared = shard.sparkSession.sparkContext.broadcast(zlib.compress(frequent.tobytes(), 1))
@@ -254,13 +269,14 @@ def frequent_phrases(stored: DataFrame, least_count: int, longest: int = 5, shar
     counted: list[DataFrame] = []
     sums, newest = None, 0
     untils: list[int] = []
+    chunks = math.ceil(stored.count() / shards)
     # The end has come when all shards were scanned since the last slot filled up and nothing in them is due any more.
     while len(untils) < newest + shards or max(untils[-shards:]) >= len(untils):
         scan = len(untils)
         if scan >= NEVER:
             raise ValueError("too many scans; use fewer shards")
         part = stored.where(F.col("shard") == scan % shards).select("lang", "vocabulary", "ids")
-        new = materialize(_scan(part, scan, shards, frequent, longest))
+        new = materialize(_scan(in_large_tasks(part, chunks), scan, shards, frequent, longest))
         counted.append(new.where("phrase IS NOT NULL").select("lang", "words", "phrase", "n"))
         blocks = new.where("sums IS NOT NULL").select("block", "sums", "until")
         earlier = [] if sums is None else [sums.select("block", "sums", F.lit(0).alias("until"))]

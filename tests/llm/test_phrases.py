@@ -92,3 +92,24 @@ def test_counts_of_several_chunks_are_added_up():
         rows = [row for batch in phrases.added_up(iter(chunks), most) for row in batch.to_pylist()]
         assert sum(row["n"] for row in rows if row["phrase"] == "in the") == 100
         assert len(rows) == 11
+
+
+def test_a_phrase_is_handed_on_by_few_tasks(spark, monkeypatch):
+    """However many small files hold the chunks, a frequent phrase leaves each core once, not each file."""
+    docs = spark.range(40).select(F.lit("en").alias("lang"), F.lit("sea ice " * 5).alias("text")).repartition(40)
+    scans, store = [], phrases.materialize
+
+    def watched(df):
+        scans.append(store(df))
+        return scans[-1]
+
+    monkeypatch.setattr(phrases, "materialize", watched)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = phrases.frequent_phrases(phrases.in_shards(docs, shards=1), 100, shards=1).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {(row.phrase, row.n) for row in found} >= {("sea", 200), ("ice", 200), ("sea ice", 200)}
+    handed_on = [scan.where("phrase = 'sea ice'").count() for scan in scans if "phrase" in scan.columns]
+    assert 1 <= sum(handed_on) <= spark.sparkContext.defaultParallelism
