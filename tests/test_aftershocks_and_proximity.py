@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from seismart.operators import aftershocks
 from seismart.operators.aftershocks import mainshocks
 from seismart.operators.proximity import events_near_places
 
@@ -59,6 +60,21 @@ def test_aftershocks_match_going_through_events_by_rank(spark, seed):
     assert all(found[m] == m for m in found.values())
 
 
+def test_aftershocks_of_a_strong_event_are_not_compared_with_each_other(spark, monkeypatch):
+    among, compared = aftershocks._mainshocks_among, []
+
+    def counted(events, *args):
+        compared.append(events.count())
+        return among(events, *args)
+
+    monkeypatch.setattr(aftershocks, "_mainshocks_among", counted)
+    rows = [(f"e{i:03d}", START + dt.timedelta(hours=i + 1), 10.0, 20.0, 1.0 + i % 3) for i in range(200)]
+    events = spark.createDataFrame([("big", START, 10.0, 20.0, 7.1), ("far", START, -50.0, 90.0, 1.0), *rows], SCHEMA)
+    found = {r[0]: r[1] for r in mainshocks(events).collect()}
+    assert found == {"big": "big", "far": "far"} | {r[0]: "big" for r in rows}
+    assert sum(compared) < 100
+
+
 def test_events_without_a_window_are_their_own_mainshocks(spark):
     odd = [("nan", START, 0.0, 0.0, math.nan), ("inf", START, 0.0, 0.0, math.inf), ("none", START, 0.0, 0.0, None),
            ("off", START, 91.0, 0.0, 6.0), ("small", START, 0.0, 0.0, 1.0)]
