@@ -162,3 +162,9 @@ def test_declared_tables_show_the_warehouse(spark, scratch_dir):
     assert (place.data_type, place.nullable, place.row_count, place.longest) == ("varchar(100)", False, 2, len("1 km N of A"))
     assert columns["raw_earthquakes", "nst"].null_count == 2
     assert spark.table("declared_dm.all_count").collect()[0].earthquakes_count == 2
+
+
+def test_an_event_has_one_location_however_often_its_id_occurs(spark):
+    staged = _staged(spark, [(1, "a"), (1, "a"), (2, "b")])
+    rows = core.star_frames(staged, _places(spark))["dim_location"].collect()
+    assert sorted((r.event_date.day, r.id % 1_000_000_000) for r in rows) == [(1, 1), (1, 2), (2, 1)]
